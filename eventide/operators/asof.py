@@ -53,12 +53,15 @@ def asof_backward(
     keys = list(keys)
     lcols = left.columns
     ok = _keys_ok(keys) & F.col(left_time).isNotNull()
-    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(1024))
-    lb = F.when(ok, F.floor(F.col(left_time) / bucket_us)).otherwise(spread)
+    # Rows that cannot match are spread over 1024 scan partitions instead of
+    # piling into the partition of the null key.
+    spread = F.when(ok, F.lit(0)).otherwise(1 + F.pmod(F.xxhash64(*[F.col(c) for c in lcols]), F.lit(1024)))
+    lb = F.when(ok, F.floor(F.col(left_time) / bucket_us))
 
     lrows = left.select(
         *[F.col(k) for k in keys],
         lb.alias("_b"),
+        spread.cast("int").alias("_p"),
         F.col(left_time).cast("long").alias("_t"),
         F.lit(1).alias("_side"),
         F.struct(*[F.col(c) for c in lcols]).alias("_l"),
@@ -75,7 +78,7 @@ def asof_backward(
         F.max_by(F.struct("_t", "_o", "_r"), F.struct("_t", "_o")).alias("_x")
     )
     # 2. carry the last row of earlier buckets to each bucket that has left rows
-    markers = lrows.where(F.col("_b") >= 0).select(*keys, "_b").distinct()
+    markers = lrows.where(F.col("_p") == 0).select(*keys, "_b").distinct()
     summary = markers.select(*keys, "_b", F.lit(0).alias("_s"), F.lit(None).cast(r_last.schema["_x"].dataType).alias("_x")).unionByName(
         r_last.select(*keys, "_b", F.lit(1).alias("_s"), "_x")
     )
@@ -83,21 +86,21 @@ def asof_backward(
     carry = (
         summary.withColumn("_c", F.last("_x", ignorenulls=True).over(w_carry))
         .where((F.col("_s") == 0) & F.col("_c").isNotNull())
-        .select(*keys, "_b", F.lit(LONG_MIN).alias("_t"), F.lit(0).alias("_side"),
+        .select(*keys, "_b", F.lit(0).alias("_p"), F.lit(LONG_MIN).alias("_t"), F.lit(0).alias("_side"),
                 F.col("_c._o").alias("_o"), F.col("_c._r").alias("_r"))
     )
     # 3. scan each (key, bucket): carried row, right rows, then left rows at equal times
-    rr = r.select(*keys, "_b", "_t", F.lit(0).alias("_side"), "_o", "_r")
+    rr = r.select(*keys, "_b", F.lit(0).alias("_p"), "_t", F.lit(0).alias("_side"), "_o", "_r")
     null_l = F.lit(None).cast(lrows.schema["_l"].dataType)
     null_o = F.lit(None).cast(r.schema["_o"].dataType)
     null_r = F.lit(None).cast(r.schema["_r"].dataType)
     both = (
-        lrows.select(*keys, "_b", "_t", "_side", null_o.alias("_o"), null_r.alias("_r"), "_l")
+        lrows.select(*keys, "_b", "_p", "_t", "_side", null_o.alias("_o"), null_r.alias("_r"), "_l")
         .unionByName(rr.withColumn("_l", null_l))
         .unionByName(carry.withColumn("_l", null_l))
     )
     w_scan = (
-        Window.partitionBy(*keys, "_b")
+        Window.partitionBy(*keys, "_b", "_p")
         .orderBy("_t", "_side", "_o")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -52,8 +52,9 @@ def pane_starts(ticks: DataFrame, keys: Sequence[str], delay_us: int) -> DataFra
     nxt = asof_forward(queries, targets, keys, "_y", "_u", ["_u"], _scan_bucket(delay_us), out="_m")
     jump = nxt.select(*keys, "_t", F.col("_m._u").alias("_j")).checkpoint()
 
+    # A chain has at most one start per delay slot and per tick.
     spans = ticks.groupBy(*keys).agg(
-        (F.floor((F.max("_t") - F.min("_t")) / F.lit(delay_us)) + 1).alias("_p")
+        F.least(F.floor((F.max("_t") - F.min("_t")) / F.lit(delay_us)) + 1, F.count(F.lit(1))).alias("_p")
     )
     bound = spans.agg(F.max("_p")).first()[0] or 1
     rounds = max(1, math.ceil(math.log2(bound + 1)))

@@ -60,9 +60,10 @@ def with_watermark_met(
     Null means minus infinity (nothing arrived before).  Every input row is kept.
     """
     ticks = arrival_ticks(df, event_ts, arrival_ts, chunk_us)
+    ticks = ticks.withColumnRenamed("_wm", "_tick_wm")
     return (
         df.withColumn("_a", F.unix_micros(F.col(arrival_ts)))
         .join(ticks, "_a", "left")
-        .withColumn(out, F.col("_wm") - F.lit(delay_us))
-        .drop("_a", "_wm")
+        .withColumn(out, F.col("_tick_wm") - F.lit(delay_us))
+        .drop("_a", "_tick_wm")
     )

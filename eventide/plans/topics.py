@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventide.functions.hashing import hash_bucket
 from eventide.functions.text import prefixed
@@ -21,9 +21,13 @@ TEXT_TOPIC = "load-test-strings"
 VIEW_TOPIC = "page-view-events"
 
 # Declared layout of a page-view message value.
-PAGE_VIEW_MESSAGE = StructType.fromDDL(
-    "viewId BIGINT, memberId BIGINT, pageKey STRING, time BIGINT, durationMs INT"
-)
+PAGE_VIEW_MESSAGE = StructType([
+    StructField("viewId", LongType()),
+    StructField("memberId", LongType()),
+    StructField("pageKey", StringType()),
+    StructField("time", LongType()),
+    StructField("durationMs", IntegerType()),
+])
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:

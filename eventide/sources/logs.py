@@ -10,13 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from eventide.session import configure, table_path
 
-KEYED_LOG_SCHEMA = StructType.fromDDL(
-    "topic STRING, partition INT, offset BIGINT, msg_key BINARY, msg_value BINARY, log_ts TIMESTAMP"
-)
+KEYED_LOG_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("msg_key", BinaryType()),
+    StructField("msg_value", BinaryType()),
+    StructField("log_ts", TimestampType()),
+])
 
 
 def stream_table(

@@ -23,7 +23,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if hasattr(v, "asDict"):
         v = v.asDict(recursive=True)
