@@ -40,16 +40,16 @@ def cogroup(
     list per map task and key before the shuffle).
     """
     names = [n for n, *_ in inputs]
+    types = [df.select(v.alias("v")).schema["v"].dataType for _, df, _, v in inputs]
     parts = []
     for i, (name, df, k, v) in enumerate(inputs):
         cols = [k.alias(key)] + [
-            (v if j == i else F.lit(None).cast(df.select(v.alias("v")).schema["v"].dataType)).alias(n)
-            for j, (n, d, _, vv) in enumerate(inputs)
+            (v if j == i else F.lit(None).cast(types[j])).alias(n) for j, n in enumerate(names)
         ]
         parts.append(df.select(*cols).where(F.col(key).isNotNull()))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+        out = out.unionByName(p)
     return out.groupBy(key).agg(*[F.collect_list(n).alias(n) for n in names])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.tables import lookup
-from eventide.plans.page_views import LAST_SEEN_ORDER
+from eventide.plans.page_views import last_seen_order
 from eventide.plans.settings import CHANGE_ORDER
 from eventide.session import configure, read_table, run_folder, write_parquet
 from eventide.sources.codecs import json_text, utf8_bytes
@@ -81,7 +81,7 @@ def member_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "member_last_seen")
     views = stream_table(spark, data_dir, "page_views")
     merge = merge_latest(
-        f"{root}/table", ["member_id"], LAST_SEEN_ORDER, LAST_SEEN_COLUMNS,
+        f"{root}/table", ["member_id"], last_seen_order(), LAST_SEEN_COLUMNS,
         prepare=lambda b: b.where(F.col("member_id").isNotNull() & F.col("event_ts").isNotNull()),
     )
     run_available(views.writeStream.foreachBatch(merge), f"{root}/_checkpoint")

@@ -265,19 +265,21 @@ RECORD_EXPRESSION_SELECT_SQL = "SELECT view_id, src_partition, src_offset, heade
 
 # --- latest view per member -------------------------------------------------------------
 
-LAST_SEEN_ORDER = (
-    F.col("event_ts"),
-    F.col("view_id"),
-    -F.unix_micros("arrival_ts"),
-    -F.col("src_partition"),
-    -F.col("src_offset"),
-)
+def last_seen_order():
+    """Later event first, then higher view id; among copies the earliest delivery."""
+    return (
+        F.col("event_ts"),
+        F.col("view_id"),
+        -F.unix_micros("arrival_ts"),
+        -F.col("src_partition"),
+        -F.col("src_offset"),
+    )
 
 
 def last_seen(views: DataFrame) -> DataFrame:
     """Latest view per member by (event time, view id); earlier delivery wins ties."""
     v = views.where(F.col("member_id").isNotNull() & F.col("event_ts").isNotNull())
-    return last_by(v, ["member_id"], LAST_SEEN_ORDER)
+    return last_by(v, ["member_id"], last_seen_order())
 
 
 MEMBER_LAST_SEEN_SQL = """

@@ -14,7 +14,11 @@ from eventide.operators.tables import history_intervals, latest_value_table, loo
 from eventide.session import configure, read_table, run_folder, write_parquet
 
 CHANGE_ORDER = ("last_modified", "seq")
-IS_DELETE = F.col("op") == "DELETE"
+
+
+def is_delete():
+    """True for a change that deletes the member's settings row."""
+    return F.col("op") == "DELETE"
 
 
 def setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ DEDUP_CHANGES_SQL = "SELECT DISTINCT * FROM setting_changes"
 
 def latest_settings(changes: DataFrame) -> DataFrame:
     """Latest settings row per member: greatest (last_modified, seq), deletes applied."""
-    return latest_value_table(changes, ["member_id"], CHANGE_ORDER, IS_DELETE).select(
+    return latest_value_table(changes, ["member_id"], CHANGE_ORDER, is_delete()).select(
         "member_id",
         F.col("member_id").cast("string").alias("member_key"),
         "name",
@@ -94,7 +98,7 @@ def daily_snapshots(changes: DataFrame, first_day: dt.date, days: int) -> DataFr
     epoch = dt.date(1970, 1, 1)
     cutoffs = [((first_day - epoch).days + i) * 86_400_000_000 for i in range(days)]
     snaps = snapshots_at(change_history(changes), "_from_us", cutoffs)
-    return snaps.where(~IS_DELETE).select(
+    return snaps.where(~is_delete()).select(
         F.to_date(F.timestamp_micros("cutoff_us")).alias("snapshot_date"),
         "member_id", "name", "locale", "seq",
     )
