@@ -13,11 +13,11 @@ computed exactly and in parallel by pointer doubling:
 1. rows collapse to distinct arrival ticks per key (partial aggregates);
 2. ``next(t) = first tick >= t + delay`` for every tick, by a bucketed forward
    as-of lookup (hot keys are split by time);
-3. ``next^(2^i)`` is built by ``log2(panes)`` self-joins, each checkpointed to
-   the shared checkpoint folder so lineage stays short and lost executors
-   only redo one round;
+3. ``next^(2^i)`` is built by ``log2(panes)`` self-joins, each written to the
+   shared checkpoint folder so lineage stays short and lost executors only
+   redo one round;
 4. the chain from each key's first tick is expanded with the same jump tables
-   (``S <- S + jump_i(S)``), touching only pane starts;
+   (``S <- S + jump_i(S)``), touching only pane starts and written once;
 5. every tick joins the at most two starts whose delay slot it shares and keeps
    the one with ``start <= t < start + delay``.
 
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.asof import asof_forward
+from eventide.session import materialize
 
 
 def _window(keys: Sequence[str]):
@@ -50,7 +51,7 @@ def pane_starts(ticks: DataFrame, keys: Sequence[str], delay_us: int) -> DataFra
     queries = ticks.withColumn("_y", F.col("_t") + F.lit(delay_us))
     targets = ticks.withColumnRenamed("_t", "_u")
     nxt = asof_forward(queries, targets, keys, "_y", "_u", ["_u"], _scan_bucket(delay_us), out="_m")
-    jump = nxt.select(*keys, "_t", F.col("_m._u").alias("_j")).checkpoint()
+    jump = materialize(nxt.select(*keys, "_t", F.col("_m._u").alias("_j")), "pane-jumps")
 
     # A chain has at most one start per delay slot and per tick.
     spans = ticks.groupBy(*keys).agg(
@@ -59,14 +60,12 @@ def pane_starts(ticks: DataFrame, keys: Sequence[str], delay_us: int) -> DataFra
     bound = spans.agg(F.max("_p")).first()[0] or 1
     rounds = max(1, math.ceil(math.log2(bound + 1)))
 
-    starts = ticks.groupBy(*keys).agg(F.min("_t").alias("_t")).checkpoint()
+    starts = ticks.groupBy(*keys).agg(F.min("_t").alias("_t"))
     for i in range(rounds):
-        hop = (
-            starts.join(jump, on=[*keys, "_t"])
-            .where(F.col("_j").isNotNull())
-            .select(*keys, F.col("_j").alias("_t"))
-        )
-        starts = starts.unionByName(hop).checkpoint()
+        # S <- S + jump_i(S), written with a single reference to S so the plan
+        # grows by one join per round instead of doubling.
+        hop = F.filter(F.array(F.col("_t"), F.col("_j")), lambda x: x.isNotNull())
+        starts = starts.join(jump, on=[*keys, "_t"], how="left").select(*keys, F.explode(hop).alias("_t"))
         if i + 1 < rounds:
             other = jump.select(
                 *[F.col(k).alias(f"_o_{k}") for k in keys],
@@ -74,8 +73,10 @@ def pane_starts(ticks: DataFrame, keys: Sequence[str], delay_us: int) -> DataFra
                 F.col("_j").alias("_oj"),
             )
             cond = [F.col(k) == F.col(f"_o_{k}") for k in keys] + [F.col("_j") == F.col("_ot")]
-            jump = jump.join(other, on=cond, how="left").select(*keys, "_t", F.col("_oj").alias("_j")).checkpoint()
-    return starts.withColumnRenamed("_t", "_start")
+            jump = materialize(
+                jump.join(other, on=cond, how="left").select(*keys, "_t", F.col("_oj").alias("_j")), "pane-jumps"
+            )
+    return materialize(starts, "pane-starts").withColumnRenamed("_t", "_start")
 
 
 def assign_panes(ticks: DataFrame, starts: DataFrame, keys: Sequence[str], delay_us: int) -> DataFrame:
@@ -110,8 +111,8 @@ def first_arrival_panes(
     ticks = (
         df.groupBy(*keys, F.unix_micros(F.col(arrival_ts)).alias("_t"))
         .agg(*[F.sum(c).alias(n) for n, c in measures.items()])
-        .checkpoint()
     )
+    ticks = materialize(ticks, "pane-ticks")
     starts = pane_starts(ticks, keys, delay_us)
     panes = assign_panes(ticks, starts, keys, delay_us).groupBy(*keys, "_start").agg(
         *[F.sum(n).alias(n) for n in measures]

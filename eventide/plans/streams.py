@@ -32,7 +32,7 @@ def two_joins(records: DataFrame, within: str = JOIN_WITHIN) -> DataFrame:
     return pair(a, "output1").unionByName(pair(c, "output2"))
 
 
-def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Read the three partitioned streams once, join input1 and input3 with the
     filtered input2 within 10 s, and write output1 and output2 as separate
     partitioned outputs."""
@@ -53,7 +53,7 @@ def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int =
         finally:
             batch.unpersist()
 
-    run_available(pairs.writeStream.foreachBatch(write), f"{root}/_checkpoint")
+    run_available(pairs.writeStream.foreachBatch(write), f"{root}/_checkpoint", final_empty_batch=False)
     out = [
         spark.read.parquet(f"{root}/{n}").select(F.lit(n).alias("output"), "key", "left_value", "left_ts",
                                                    "right_value", "right_ts")

@@ -68,3 +68,15 @@ def write_parquet(df, path: str, partition_by=None, mode: str = "overwrite") ->
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
+
+
+def materialize(df, job: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage of iterative plans (each round reads the previous
+    round's files) and survives lost executors, in one job per round.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -9,10 +9,46 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
-    """Start ``writer`` with ``checkpoint`` on the available input and wait until it stops."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB with changelog checkpointing, unless the
+    session already chose a provider: state larger than memory spills to local
+    disk, and each batch uploads only its changes to the checkpoint."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+def run_available(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    timeout_s: float | None = None,
+    final_empty_batch: bool = True,
+) -> StreamingQuery:
+    """Start ``writer`` with ``checkpoint`` on the available input and wait until it stops.
+
+    ``final_empty_batch=False`` skips the batch that only advances the watermark
+    after the last input; jobs whose output never waits for the watermark
+    (inner joins, maps) lose nothing by it.
+    """
+    spark = writer._df.sparkSession
+    use_rocksdb_state(spark)
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    if not final_empty_batch:
+        spark.conf.set(key, "false")
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if not final_empty_batch:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise q.exception()
