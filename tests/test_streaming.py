@@ -1,5 +1,6 @@
 """Streaming jobs: batch-by-batch merges, restart from the checkpoint, replays."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -39,3 +40,52 @@ def test_upsert_stream_is_order_free_and_idempotent(spark):
     want = latest_settings(spark.read.parquet(f"{data_root()}/odd/setting_changes.parquet"))
     want = sorted(tuple(r) for r in want.select("member_id", "name", "locale", "last_modified", "seq").collect())
     assert _table(spark, table) == want
+
+
+def test_table_state_lookup_matches_asof(spark):
+    from tests.conftest import data_root
+
+    from eventide.plans.settings import settings_lookup_at_arrival
+    from eventide.sources.logs import stream_table
+    from eventide.streaming.stateful import table_state_lookup
+
+    folder = f"{data_root()}/odd"
+    views = stream_table(spark, folder, "page_views")
+    changes = stream_table(spark, folder, "setting_changes")
+    keep = ["view_id", "src_partition", "src_offset", "arrival_ts"]
+    res = table_state_lookup(
+        views, changes,
+        event_key=F.col("member_key"), event_time_us=F.unix_micros("arrival_ts"),
+        change_key=F.col("member_id").cast("string"), change_time_us=F.col("last_modified") * 1000,
+        change_order=F.col("seq"), values=[("name", F.col("name"))], deleted=F.col("op") == "DELETE", keep=keep,
+    )
+    work = tempfile.mkdtemp(prefix="eventide-state-")
+    run_available(res.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select(*keep, "name").collect())
+    want = sorted(tuple(r) for r in settings_lookup_at_arrival(spark, folder).select(*keep, "name").collect())
+    assert got == want
+
+
+def test_closed_window_counts_stream(spark):
+    from tests.conftest import data_root
+
+    from eventide.sources.logs import stream_table
+    from eventide.streaming.windows import closed_window_counts_stream
+
+    folder = f"{data_root()}/odd"
+    views = stream_table(spark, folder, "page_views").where(F.col("event_ts").isNotNull())
+    counts = closed_window_counts_stream(views, "event_ts", "1 minute", "10 minutes")
+    work = tempfile.mkdtemp(prefix="eventide-windows-")
+    run_available(counts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    got = {(r.window_start, r.n) for r in spark.read.parquet(f"{work}/out").collect()}
+    # One input batch: nothing is late, and windows ending at or before the final
+    # watermark are emitted with all their rows.
+    batch = spark.read.parquet(f"{folder}/page_views.parquet").where(F.col("event_ts").isNotNull())
+    final_wm = batch.agg(F.max("event_ts")).first()[0] - dt.timedelta(minutes=10)
+    want = {
+        (r.window_start, r.n)
+        for r in batch.groupBy(F.window("event_ts", "1 minute").start.alias("window_start")).count()
+        .withColumnRenamed("count", "n").collect()
+        if r.window_start + dt.timedelta(minutes=1) <= final_wm
+    }
+    assert got == want
