@@ -73,9 +73,11 @@ def pane_starts(ticks: DataFrame, keys: Sequence[str], delay_us: int) -> DataFra
                 F.col("_j").alias("_oj"),
             )
             cond = [F.col(k) == F.col(f"_o_{k}") for k in keys] + [F.col("_j") == F.col("_ot")]
-            jump = materialize(
-                jump.join(other, on=cond, how="left").select(*keys, "_t", F.col("_oj").alias("_j")), "pane-jumps"
-            )
+            jump = jump.join(other, on=cond, how="left").select(*keys, "_t", F.col("_oj").alias("_j"))
+            if i % 2 == 1:
+                # Every second level is written out; in between, the plan holds
+                # one join whose shuffle Spark reuses for both references.
+                jump = materialize(jump, "pane-jumps")
     return materialize(starts, "pane-starts").withColumnRenamed("_t", "_start")
 
 
