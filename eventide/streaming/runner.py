@@ -53,3 +53,4 @@ def run_available(
     if q.exception() is not None:
         raise q.exception()
     return q
+

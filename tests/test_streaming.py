@@ -89,3 +89,32 @@ def test_closed_window_counts_stream(spark):
         if r.window_start + dt.timedelta(minutes=1) <= final_wm
     }
     assert got == want
+
+
+def test_delay_trigger_panes_stream_matches_replay(spark):
+    from tests.conftest import data_root
+
+    from eventide.plans.timing import member_pane_backfill
+    from eventide.streaming.panes import delay_trigger_panes_stream
+
+    views = pq.read_table(f"{data_root()}/odd/page_views.parquet").sort_by("arrival_ts")
+    work = tempfile.mkdtemp(prefix="eventide-panes-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    n = views.num_rows
+    for i, lo in enumerate(range(0, n, n // 3 + 1)):
+        pq.write_table(views.slice(lo, n // 3 + 1), os.path.join(src, f"part-{i}.parquet"))
+    stream = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
+    stream = stream.where(F.col("member_key").isNotNull())
+    panes = delay_trigger_panes_stream(
+        stream, ["member_key"], "arrival_ts", "1 day",
+        {"views": F.lit(1), "total_duration_ms": F.coalesce(F.col("duration_ms"), F.lit(0))}, True,
+        timers=False,
+    )
+    run_available(panes.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    cols = ["member_key", "pane_index", "fired_at", "views", "total_duration_ms"]
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select(*cols).collect())
+    replay = member_pane_backfill(spark, f"{data_root()}/odd")
+    last = replay.groupBy("member_key").agg(F.max("pane_index").alias("last"))
+    fired_by_data = replay.join(last, "member_key").where(F.col("pane_index") < F.col("last")).select(*cols)
+    assert got == sorted(tuple(r) for r in fired_by_data.collect())
