@@ -14,22 +14,26 @@ JOIN_WITHIN = "10 seconds"
 
 
 def two_joins(records: DataFrame, within: str = JOIN_WITHIN) -> DataFrame:
-    """output1 = input1 x filtered input2, output2 = filtered input3 x filtered input2,
-    pairs of equal key within ``within``; one result with an ``output`` column."""
+    """output1 = input1 x filtered input2, output2 = filtered input3 x filtered input2:
+    pairs of equal key within ``within``, in one result with an ``output`` column.
+
+    Both joins share the filtered input2, so they run as one time-bounded join of
+    (input1 tagged output1) + (filtered input3 tagged output2) against input2:
+    the same pairs, with input2 read and, on streams, held in state only once.
+    """
+
     def side(name: str) -> DataFrame:
         return records.where(F.col("stream") == name)
 
-    a = side("input1")
-    b = side("input2").where(~F.coalesce(F.col("value") == "skip", F.lit(False)))
-    c = side("input3").where(~F.coalesce(F.col("value") == "skip", F.lit(False)))
-    right = b.select("key", F.col("value").alias("right_value"), F.col("ts").alias("right_ts"))
-
-    def pair(left: DataFrame, name: str) -> DataFrame:
-        l2 = left.select("key", F.col("value").alias("left_value"), F.col("ts").alias("left_ts"))
-        j = interval_join(l2, right, "key", "left_ts", "right_ts", within)
-        return j.select(F.lit(name).alias("output"), "key", "left_value", "left_ts", "right_value", "right_ts")
+    def not_skip(df: DataFrame) -> DataFrame:
+        return df.where(~F.coalesce(F.col("value") == "skip", F.lit(False)))
 
-    return pair(a, "output1").unionByName(pair(c, "output2"))
+    left = side("input1").withColumn("output", F.lit("output1")).unionByName(
+        not_skip(side("input3")).withColumn("output", F.lit("output2"))
+    ).select("output", "key", F.col("value").alias("left_value"), F.col("ts").alias("left_ts"))
+    right = not_skip(side("input2")).select("key", F.col("value").alias("right_value"), F.col("ts").alias("right_ts"))
+    j = interval_join(left, right, "key", "left_ts", "right_ts", within)
+    return j.select("output", "key", "left_value", "left_ts", "right_value", "right_ts")
 
 
 def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
@@ -42,24 +46,16 @@ def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int =
     pairs = two_joins(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name in ("output1", "output2"):
-                (batch.where(F.col("output") == name).drop("output")
-                 .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
-                 .repartition("partition")
-                 .write.mode("overwrite").partitionBy("partition")
-                 .parquet(f"{root}/{name}/batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        # One write per batch; each output gets its own folder (output=output1,
+        # output=output2), split into partitions by key.
+        (batch.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)))
+         .repartition("output", "partition")
+         .write.mode("overwrite").partitionBy("output", "partition")
+         .parquet(f"{root}/outputs/batch={batch_id}"))
 
     run_available(pairs.writeStream.foreachBatch(write), f"{root}/_checkpoint", final_empty_batch=False)
-    out = [
-        spark.read.parquet(f"{root}/{n}").select(F.lit(n).alias("output"), "key", "left_value", "left_ts",
-                                                   "right_value", "right_ts")
-        for n in ("output1", "output2")
-    ]
-    return out[0].unionByName(out[1])
+    out = spark.read.parquet(f"{root}/outputs")
+    return out.select("output", "key", "left_value", "left_ts", "right_value", "right_ts")
 
 
 THREE_INPUT_TWO_JOINS_SQL = """
