@@ -110,10 +110,27 @@ def first_arrival_panes(
     all rows arrived before ``fired_at`` when ``accumulate`` is true.
     """
     keys = list(keys)
-    ticks = (
-        df.groupBy(*keys, F.unix_micros(F.col(arrival_ts)).alias("_t"))
-        .agg(*[F.sum(c).alias(n) for n, c in measures.items()])
+    ticks = df.groupBy(*keys, F.unix_micros(F.col(arrival_ts)).alias("_t")).agg(
+        *[F.sum(c).alias(n) for n, c in measures.items()]
     )
+    return panes_from_ticks(ticks, keys, delay_us, list(measures), accumulate)
+
+
+def panes_from_ticks(
+    ticks: DataFrame, keys: Sequence[str], delay_us: int, measures: Sequence[str], accumulate: bool
+) -> DataFrame:
+    """``first_arrival_panes`` over rows already summed per key and arrival instant
+    (``_t``, micros); ``measures`` name the summed columns."""
+    keys = list(keys)
+    # A null key is a group of its own, but equi-joins never match nulls: run the
+    # chain on non-null stand-ins (value or default, plus a null flag).
+    flags = {k: f"_null_{k}" for k in keys}
+    for k in keys:
+        dtype = ticks.schema[k].dataType.simpleString()
+        default = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+        ticks = ticks.withColumn(flags[k], F.col(k).isNull()).withColumn(k, F.coalesce(F.col(k), default))
+    outer_keys = keys
+    keys = keys + list(flags.values())
     ticks = materialize(ticks, "pane-ticks")
     starts = pane_starts(ticks, keys, delay_us)
     panes = assign_panes(ticks, starts, keys, delay_us).groupBy(*keys, "_start").agg(
@@ -126,7 +143,7 @@ def first_arrival_panes(
         for n in measures:
             panes = panes.withColumn(n, F.sum(n).over(running))
     return panes.select(
-        *keys,
+        *[F.when(~F.col(flags[k]), F.col(k)).alias(k) for k in outer_keys],
         "pane_index",
         F.timestamp_micros("_start").alias("pane_start"),
         F.timestamp_micros(F.col("_start") + F.lit(delay_us)).alias("fired_at"),

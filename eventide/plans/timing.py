@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import prefixed
 from eventide.functions.time import duration_us
 from eventide.operators.asof import asof_forward
-from eventide.operators.panes import first_arrival_panes
+from eventide.operators.panes import first_arrival_panes, panes_from_ticks
 from eventide.operators.watermark import arrival_ticks, with_watermark_met
 from eventide.session import configure, read_table, run_folder, write_parquet
 
@@ -114,14 +114,21 @@ def windowed_count_panes_of(
     views: DataFrame, size: str = "5 seconds", delay: str = "5 seconds", lateness: str = "1 second"
 ) -> DataFrame:
     """Discarding panes per event-time window: each pane fires ``delay`` after its
-    first arrival; rows beyond the allowed lateness are dropped first."""
-    v = views.where(F.col("event_ts").isNotNull()).select("event_ts", "arrival_ts")
+    first arrival; rows beyond the allowed lateness are dropped first.
+
+    Rows collapse to (window, arrival instant) counts before the watermark is
+    attached; the pane chain runs on those ticks.
+    """
+    v = views.where(F.col("event_ts").isNotNull())
     start, end = _window_us(size)
-    met = with_watermark_met(v, "event_ts", "arrival_ts", out="_wm")
-    kept = met.where(F.col("_wm").isNull() | (F.col("_wm") < end + F.lit(duration_us(lateness)))).select(
-        start.alias("_ws"), "arrival_ts"
+    per_tick = v.groupBy(start.alias("_ws"), end.alias("_we"), F.unix_micros("arrival_ts").alias("_t")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    panes = first_arrival_panes(kept, ["_ws"], "arrival_ts", duration_us(delay), {"n": F.lit(1).cast("long")}, False)
+    marks = arrival_ticks(v, "event_ts", "arrival_ts").withColumnRenamed("_a", "_t")
+    kept = per_tick.join(marks, "_t", "left").where(
+        F.col("_wm").isNull() | (F.col("_wm") < F.col("_we") + F.lit(duration_us(lateness)))
+    ).select("_ws", "_t", "n")
+    panes = panes_from_ticks(kept, ["_ws"], duration_us(delay), ["n"], False)
     return panes.select(
         F.timestamp_micros("_ws").alias("window_start"),
         F.timestamp_micros(F.col("_ws") + F.lit(duration_us(size))).alias("window_end"),
@@ -167,29 +174,34 @@ def page_window_early_panes(
     (``fired_at`` null)."""
     v = _views(spark, data_dir).where(F.col("event_ts").isNotNull()).select("page_key", "event_ts", "arrival_ts")
     start, end = _window_us(size)
-    met = with_watermark_met(v, "event_ts", "arrival_ts", out="_wm")
-    kept = met.where(F.col("_wm").isNull() | (F.col("_wm") < end)).select(
-        "page_key", start.alias("_ws"), end.alias("_we"), "arrival_ts"
-    ).cache()
+    per_tick = v.groupBy("page_key", start.alias("_ws"), end.alias("_we"), F.unix_micros("arrival_ts").alias("_t")).agg(
+        F.count(F.lit(1)).alias("views")
+    )
+    marks = arrival_ticks(v, "event_ts", "arrival_ts")
+    kept = per_tick.join(marks.withColumnRenamed("_a", "_t"), "_t", "left").where(
+        F.col("_wm").isNull() | (F.col("_wm") < F.col("_we"))
+    ).select("page_key", "_ws", "_we", "_t", "views")
     # When the watermark first reaches each window end: the earliest arrival
     # whose watermark is at or past it (the watermark never decreases).
-    ticks = arrival_ticks(v, "event_ts", "arrival_ts").where(F.col("_wm").isNotNull())
-    by_wm = ticks.groupBy("_wm").agg(F.min("_a").alias("_a"))
-    ends = kept.select("_we").distinct()
+    by_wm = marks.where(F.col("_wm").isNotNull()).groupBy("_wm").agg(F.min("_a").alias("_a"))
+    ends = per_tick.select("_we").distinct()
     on_time = asof_forward(ends, by_wm, [], "_we", "_wm", ["_a"], out="_t").select(
         "_we", F.col("_t._a").alias("_on_time")
     )
-    panes = first_arrival_panes(
-        kept, ["page_key", "_ws", "_we"], "arrival_ts", duration_us(early), {"views": F.lit(1).cast("long")}, True
-    ).join(on_time, "_we", "left")
+    panes = panes_from_ticks(kept, ["page_key", "_ws", "_we"], duration_us(early), ["views"], True).join(
+        on_time, "_we", "left"
+    )
     early_panes = panes.where(
         F.col("_on_time").isNull() | (F.unix_micros("fired_at") < F.col("_on_time"))
     ).select("page_key", "_ws", "_we", "pane_index", "fired_at", F.lit("EARLY").alias("timing"), "views")
-    totals = kept.groupBy("page_key", "_ws", "_we").agg(F.count(F.lit(1)).alias("views"))
-    n_early = early_panes.groupBy("page_key", "_ws").agg(F.count(F.lit(1)).alias("_k"))
+    totals = kept.groupBy("page_key", "_ws", "_we").agg(F.sum("views").alias("views"))
+    n_early = early_panes.groupBy(F.col("page_key").alias("_pk"), F.col("_ws").alias("_pws")).agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    same_window = F.col("page_key").eqNullSafe(F.col("_pk")) & (F.col("_ws") == F.col("_pws"))
     on_time_panes = (
         totals.join(on_time, "_we", "left")
-        .join(n_early, ["page_key", "_ws"], "left")
+        .join(n_early, same_window, "left")
         .select(
             "page_key", "_ws", "_we",
             F.coalesce("_k", F.lit(0)).cast("long").alias("pane_index"),

@@ -1,5 +1,7 @@
 """Pane, watermark and lateness jobs against sequential simulations."""
 
+import bisect
+
 import pandas as pd
 import pytest
 
@@ -12,7 +14,7 @@ def _rows(sdf, cols):
     out = []
     for r in p[cols].itertuples(index=False):
         out.append(tuple(sim.micros(x) if isinstance(x, pd.Timestamp) else x for x in r))
-    return sorted(out)
+    return sorted(out, key=repr)
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -44,7 +46,7 @@ def test_windowed_count_panes(spark, folder, views):
             n = sum(1 for a in arr if s <= a < s + 5_000_000)
             want.append((ws, i, n))
     got = _rows(timing.windowed_count_panes(spark, folder), ["window_start", "pane_index", "n"])
-    assert got == sorted(want)
+    assert got == sorted(want, key=repr)
 
 
 def test_early_global_sum_panes(spark, folder, views):
@@ -53,7 +55,7 @@ def test_early_global_sum_panes(spark, folder, views):
     v = v.sort_values("a", kind="stable")
     want = [(i, f, s) for i, f, _, s in sim.accumulated(list(v.a), list(v.duration_ms.fillna(0).astype("int64")), 300_000_000)]
     got = _rows(timing.early_global_sum_panes(spark, folder), ["pane_index", "fired_at", "total"])
-    assert got == sorted(want)
+    assert got == sorted(want, key=repr)
 
 
 def test_member_pane_backfill(spark, folder, views):
@@ -65,7 +67,7 @@ def test_member_pane_backfill(spark, folder, views):
         for i, f, n, s in sim.accumulated(list(g.a), list(g.duration_ms.fillna(0).astype("int64")), 86_400_000_000):
             want.append((k, i, f, n, s))
     got = _rows(timing.member_pane_backfill(spark, folder), ["member_key", "pane_index", "fired_at", "views", "total_duration_ms"])
-    assert got == sorted(want)
+    assert got == sorted(want, key=repr)
 
 
 def test_page_window_early_panes_shape(spark, folder):
@@ -80,3 +82,40 @@ def test_page_window_early_panes_shape(spark, folder):
         assert int(on.pane_index.iloc[0]) == len(early)
         assert (early.views.diff().dropna() >= 0).all()
         assert early.views.max() <= on.views.iloc[0] if len(early) else True
+
+
+NULL_PAGE = "<no page key>"
+
+
+def test_page_window_early_panes_simulated(spark, folder, views):
+    wm = sim.watermarks(views)
+    r = views[views.event_ts.notna()].copy()
+    r["a"] = r.arrival_ts.map(sim.micros)
+    r["e"] = r.event_ts.map(sim.micros)
+    r["wm"] = r.index.map(wm)
+    hour, early = 3_600_000_000, 600_000_000
+    r["ws"] = r.e - r.e % hour
+    marks = sorted((int(a), int(w)) for a, w in zip(r.a, r.wm) if w is not None and not pd.isna(w))
+    mark_wm = [w for _, w in marks]  # non-decreasing: the watermark never falls
+
+    def on_time(end):
+        i = bisect.bisect_left(mark_wm, end)
+        return marks[i][0] if i < len(marks) else None
+
+    kept = r[r.wm.isna() | (r.wm < r.ws + hour)]
+    want = []
+    for (page, ws), g in kept.groupby([kept.page_key.fillna(NULL_PAGE), "ws"]):
+        arr = sorted(g.a)
+        t_on = on_time(ws + hour)
+        panes = [(i, f, n) for i, f, n, _ in sim.accumulated(arr, [0] * len(arr), early)]
+        panes = [p for p in panes if t_on is None or p[1] < t_on]
+        page = None if page == NULL_PAGE else page
+        want += [(page, int(ws), i, "EARLY", int(f), int(n)) for i, f, n in panes]
+        want.append((page, int(ws), len(panes), "ON_TIME", t_on, len(arr)))
+    got = _rows(timing.page_window_early_panes(spark, folder),
+                ["page_key", "window_start", "pane_index", "timing", "fired_at", "views"])
+    got = [tuple(None if (isinstance(x, float) and pd.isna(x)) or x is pd.NaT else x for x in g) for g in got]
+    got = [(p, int(w), int(i), t, None if f is None else int(f), int(n)) for p, w, i, t, f, n in got]
+    extra, missing = set(got) - set(want), set(want) - set(got)
+    assert not extra and not missing, (sorted(extra, key=repr)[:5], sorted(missing, key=repr)[:5])
+    assert len(got) == len(want)
