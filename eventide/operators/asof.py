@@ -42,6 +42,7 @@ def asof_backward(
     order: Sequence[str] = (),
     bucket_us: int = DEFAULT_BUCKET_US,
     out: str = "match",
+    collapse_copies: bool = True,
 ) -> DataFrame:
     """Attach to each left row the right row with the greatest ``(right_time, *order)``
     among rows with equal ``keys`` and ``right_time <= left_time``.
@@ -49,7 +50,17 @@ def asof_backward(
     Times are LONG numbers in one unit.  Left rows are all kept; a null key, a
     null time or no earlier right row gives a null ``out`` struct holding
     ``right_cols``.  Equal times count as visible (inclusive bound).
+
+    With ``collapse_copies`` identical left rows are first reduced to one row and
+    a count (map-side partial aggregation), so a message delivered many times
+    cannot pile into one scan partition; the copies are restored at the end.
     """
+    if collapse_copies:
+        counted = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        res = asof_backward(counted, right, keys, left_time, right_time, right_cols, order, bucket_us, out, False)
+        return res.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop(
+            "_copy", "_copies"
+        )
     keys = list(keys)
     lcols = left.columns
     ok = _keys_ok(keys) & F.col(left_time).isNotNull()
@@ -125,7 +136,7 @@ def asof_forward(
     lt, rt = f"_neg_{left_time}", f"_neg_{right_time}"
     l2 = left.withColumn(lt, -F.col(left_time))
     r2 = right.withColumn(rt, -F.col(right_time))
-    res = asof_backward(l2, r2, keys, lt, rt, right_cols, (), bucket_us, out)
+    res = asof_backward(l2, r2, keys, lt, rt, right_cols, (), bucket_us, out, collapse_copies=False)
     return res.drop(lt)
 
 
