@@ -75,4 +75,6 @@ def not_contained(records: DataFrame, container: DataFrame, columns: Sequence[st
     """Distinct records (over ``columns``) that no row of ``container`` equals,
     nulls equal to nulls (EXCEPT DISTINCT)."""
     cols = list(columns)
-    return records.select(*cols).subtract(container.select(*cols))
+    # Both sides are reduced to distinct rows first (partial aggregation), so
+    # repeated rows on either side never meet in one task of the anti join.
+    return records.select(*cols).distinct().subtract(container.select(*cols).distinct())

@@ -57,7 +57,9 @@ def mirror_view_status(spark: SparkSession, data_dir: str) -> DataFrame:
     views, mirror = _tables(spark, data_dir)
     src = first_by(views, ["view_id"], DELIVERY_ORDER).select(*RECORD)
     fields = RECORD[1:]
-    m = mirror.select(*RECORD).withColumn("_present", F.lit(True))
+    # Copies in the mirror do not change a status; collapsing them first keeps a
+    # heavily repeated view from landing in one task of the full outer join.
+    m = mirror.select(*RECORD).distinct().withColumn("_present", F.lit(True))
     j = src.alias("s").join(
         m.alias("m"),
         [F.col("s.view_id") == F.col("m.view_id")] + [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in fields],
