@@ -79,4 +79,4 @@ def materialize(df, job: str):
     spark = df.sparkSession
     path = run_folder(spark, job)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -162,3 +162,14 @@ def test_lateness_watermark(spark):
     met = {r.seq: r.wm for r in with_watermark_met(df, "event_ts", "arrival_ts", out="wm").collect()}
     us = sim.micros
     assert met == {1: None, 2: us(ts(4)), 3: us(ts(4)), 4: us(ts(5.5)), 5: us(ts(5.5)), 6: us(ts(6))}
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "k STRING, arrival_ts TIMESTAMP, v BIGINT")
+    panes = first_arrival_panes(empty, ["k"], "arrival_ts", 1_000_000, {"v": F.col("v")}, True)
+    assert panes.count() == 0
+    left = spark.createDataFrame([], "k STRING, t BIGINT")
+    right = spark.createDataFrame([], "k STRING, rt BIGINT, v STRING")
+    assert asof_backward(left, right, ["k"], "t", "rt", ["v"]).count() == 0
+    some = spark.createDataFrame([("a", 5)], "k STRING, t BIGINT")
+    assert asof_backward(some, right, ["k"], "t", "rt", ["v"]).first().match is None
