@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 LONG_MIN = -(2**63)
 DEFAULT_BUCKET_US = 60_000_000  # one minute of event time per scan partition
+DEFAULT_ROWS_PER_SCAN = 2_000_000  # left rows per scan partition before a bucket is split
 
 
 def _keys_ok(keys: Sequence[str]) -> Column:
@@ -43,6 +44,7 @@ def asof_backward(
     bucket_us: int = DEFAULT_BUCKET_US,
     out: str = "match",
     collapse_copies: bool = True,
+    rows_per_scan: int = DEFAULT_ROWS_PER_SCAN,
 ) -> DataFrame:
     """Attach to each left row the right row with the greatest ``(right_time, *order)``
     among rows with equal ``keys`` and ``right_time <= left_time``.
@@ -54,10 +56,16 @@ def asof_backward(
     With ``collapse_copies`` identical left rows are first reduced to one row and
     a count (map-side partial aggregation), so a message delivered many times
     cannot pile into one scan partition; the copies are restored at the end.
+
+    A (key, bucket) holding more than ``rows_per_scan`` left rows is scanned in
+    several partitions: its left rows are spread by a hash, and its (few) right
+    rows and carried row are copied to each of them.  Such buckets number at most
+    (left rows / ``rows_per_scan``), which bounds the broadcast list of them.
     """
     if collapse_copies:
         counted = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        res = asof_backward(counted, right, keys, left_time, right_time, right_cols, order, bucket_us, out, False)
+        res = asof_backward(counted, right, keys, left_time, right_time, right_cols, order, bucket_us, out, False,
+                            rows_per_scan)
         return res.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).drop(
             "_copy", "_copies"
         )
@@ -88,8 +96,21 @@ def asof_backward(
     r_last = r.groupBy(*keys, "_b").agg(
         F.max_by(F.struct("_t", "_o", "_r"), F.struct("_t", "_o")).alias("_x")
     )
-    # 2. carry the last row of earlier buckets to each bucket that has left rows
-    markers = lrows.where(F.col("_p") == 0).select(*keys, "_b").distinct()
+    # 2. carry the last row of earlier buckets to each bucket that has left rows;
+    #    buckets with too many left rows get several scan partitions ("salts").
+    counts = lrows.where(F.col("_p") == 0).groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    markers = counts.select(*keys, "_b")
+    hot = F.broadcast(
+        counts.where(F.col("_n") > rows_per_scan).select(
+            *keys, "_b", F.ceil(F.col("_n") / F.lit(rows_per_scan)).cast("int").alias("_salts")
+        )
+    )
+    lrows = lrows.join(hot, [*keys, "_b"], "left").withColumn(
+        "_p",
+        F.when(
+            F.col("_p") == 0, F.pmod(F.xxhash64("_l"), F.coalesce(F.col("_salts"), F.lit(1))).cast("int")
+        ).otherwise(F.col("_p") + F.lit(1 << 20)),
+    ).drop("_salts")
     summary = markers.select(*keys, "_b", F.lit(0).alias("_s"), F.lit(None).cast(r_last.schema["_x"].dataType).alias("_x")).unionByName(
         r_last.select(*keys, "_b", F.lit(1).alias("_s"), "_x")
     )
@@ -100,8 +121,17 @@ def asof_backward(
         .select(*keys, "_b", F.lit(0).alias("_p"), F.lit(LONG_MIN).alias("_t"), F.lit(0).alias("_side"),
                 F.col("_c._o").alias("_o"), F.col("_c._r").alias("_r"))
     )
-    # 3. scan each (key, bucket): carried row, right rows, then left rows at equal times
-    rr = r.select(*keys, "_b", F.lit(0).alias("_p"), "_t", F.lit(0).alias("_side"), "_o", "_r")
+    def per_salt(df: DataFrame) -> DataFrame:
+        salts = F.coalesce(F.col("_salts"), F.lit(1))
+        return (
+            df.drop("_p").join(hot, [*keys, "_b"], "left")
+            .withColumn("_p", F.explode(F.sequence(F.lit(0), salts - 1)))
+            .drop("_salts")
+        )
+
+    carry = per_salt(carry)
+    # 3. scan each (key, bucket, salt): carried row, right rows, then left rows at equal times
+    rr = per_salt(r.select(*keys, "_b", F.lit(0).alias("_p"), "_t", F.lit(0).alias("_side"), "_o", "_r"))
     null_l = F.lit(None).cast(lrows.schema["_l"].dataType)
     null_o = F.lit(None).cast(r.schema["_o"].dataType)
     null_r = F.lit(None).cast(r.schema["_r"].dataType)

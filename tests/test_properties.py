@@ -32,12 +32,13 @@ def _brute_asof(left, right):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("seed,bucket,parts", [(1, 7, 3), (2, 100, 8), (3, 5000, 1), (4, 1, 5)])
-def test_asof_independent_of_buckets(spark, seed, bucket, parts):
+@pytest.mark.parametrize("seed,bucket,parts,per_scan", [
+    (1, 7, 3, 2_000_000), (2, 100, 8, 5), (3, 5000, 1, 20), (4, 1, 5, 1), (11, 20_000, 4, 3)])
+def test_asof_independent_of_buckets(spark, seed, bucket, parts, per_scan):
     left, right = _data(seed)
     ldf = spark.createDataFrame(left, "k STRING, t BIGINT").repartition(parts)
     rdf = spark.createDataFrame(right, "k STRING, rt BIGINT, seq BIGINT, v STRING").repartition(parts)
-    res = asof_backward(ldf, rdf, ["k"], "t", "rt", ["v"], ["seq"], bucket_us=bucket)
+    res = asof_backward(ldf, rdf, ["k"], "t", "rt", ["v"], ["seq"], bucket_us=bucket, rows_per_scan=per_scan)
     got = sorted(((r.k, r.t, r.match.v if r.match else None) for r in res.collect()), key=repr)
     assert got == _brute_asof(left, right)
 
