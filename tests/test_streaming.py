@@ -118,3 +118,58 @@ def test_delay_trigger_panes_stream_matches_replay(spark):
     last = replay.groupBy("member_key").agg(F.max("pane_index").alias("last"))
     fired_by_data = replay.join(last, "member_key").where(F.col("pane_index") < F.col("last")).select(*cols)
     assert got == sorted(tuple(r) for r in fired_by_data.collect())
+
+
+def _split_by(table, column, parts, folder, name):
+    t = table.sort_by(column)
+    size = t.num_rows // parts + 1
+    for i in range(parts):
+        pq.write_table(t.slice(i * size, size), os.path.join(folder, f"{name}-{i}.parquet"))
+
+
+def test_two_joins_over_several_batches(spark):
+    from tests.compare import assert_same
+    from tests.conftest import data_root
+
+    from eventide.plans.streams import THREE_INPUT_TWO_JOINS_SQL, two_joins
+
+    folder = f"{data_root()}/sf0.01"
+    work = tempfile.mkdtemp(prefix="eventide-joins-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    _split_by(pq.read_table(f"{folder}/stream_records.parquet"), "ingest_ts", 4, src, "records")
+    records = spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(src)
+    pairs = two_joins(records.withWatermark("ts", "10 minutes"))
+    q = run_available(pairs.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    assert len(q.recentProgress) >= 4
+    assert_same(spark.read.parquet(f"{work}/out"), folder, THREE_INPUT_TWO_JOINS_SQL)
+
+
+def test_router_resumes_without_duplicates(spark):
+    from tests.conftest import data_root
+
+    from eventide.plans.topics import route
+    from eventide.streaming.sinks import fan_out
+
+    raw = pq.read_table(f"{data_root()}/odd/raw_messages.parquet")
+    work = tempfile.mkdtemp(prefix="eventide-router-")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    t = raw.sort_by("log_ts")
+    half = t.num_rows // 2
+    pq.write_table(t.slice(0, half), os.path.join(src, "a.parquet"))
+    position = ["topic", "partition", "offset"]
+    outputs = {
+        name: (F.col("output") == name, lambda d: d.select(*position), f"{work}/{name}")
+        for name in ("page_views", "text", "quarantine")
+    }
+
+    def run():
+        stream = spark.readStream.schema(spark.read.parquet(src).schema).parquet(src)
+        run_available(route(stream).writeStream.foreachBatch(fan_out(outputs)), f"{work}/ckpt")
+
+    run()
+    pq.write_table(t.slice(half), os.path.join(src, "b.parquet"))
+    run()
+    total = sum(spark.read.parquet(f"{work}/{n}").count() for n in outputs)
+    assert total == raw.num_rows
