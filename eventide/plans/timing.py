@@ -7,7 +7,7 @@ the first-arrival-plus-delay trigger (see ``eventide.operators.panes``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.text import prefixed
@@ -165,13 +165,14 @@ def member_pane_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_window_early_panes(
-    spark: SparkSession, data_dir: str, size: str = "1 hour", early: str = "10 minutes"
+    spark: SparkSession, data_dir: str, size: str = "1 hour", early: str = "10 minutes", lateness: str = "0 seconds"
 ) -> DataFrame:
     """Hourly view counts per page: EARLY accumulating panes fired 10 minutes after
     each pane's first arrival, then one ON_TIME pane when the watermark passes
-    the window end.  Rows arriving after that (no allowed lateness) are dropped;
-    a window the watermark never passes gets its ON_TIME pane at end of input
-    (``fired_at`` null)."""
+    the window end; a window the watermark never passes gets its ON_TIME pane at
+    end of input (``fired_at`` null).  Rows arriving while the watermark is less
+    than ``lateness`` past the window end each fire a LATE pane at their arrival
+    (accumulating); later rows are dropped.  The default allows no lateness."""
     v = _views(spark, data_dir).where(F.col("event_ts").isNotNull()).select("page_key", "event_ts", "arrival_ts")
     start, end = _window_us(size)
     per_tick = v.groupBy("page_key", start.alias("_ws"), end.alias("_we"), F.unix_micros("arrival_ts").alias("_t")).agg(
@@ -210,6 +211,28 @@ def page_window_early_panes(
             "views",
         )
     )
+    late_us = duration_us(lateness)
+    if late_us > 0:
+        late_ticks = per_tick.join(marks.withColumnRenamed("_a", "_t"), "_t").where(
+            (F.col("_wm") >= F.col("_we")) & (F.col("_wm") < F.col("_we") + F.lit(late_us))
+        )
+        base = on_time_panes.select(
+            F.col("page_key").alias("_pk"), F.col("_ws").alias("_pws"),
+            (F.col("pane_index") + 1).alias("_next"), F.col("views").alias("_base"),
+        )
+        w = Window.partitionBy("page_key", "_ws").orderBy("_t")
+        late_panes = (
+            late_ticks.join(base, F.col("page_key").eqNullSafe(F.col("_pk")) & (F.col("_ws") == F.col("_pws")), "left")
+            .select(
+                "page_key", "_ws", "_we",
+                (F.coalesce("_next", F.lit(0)) + F.row_number().over(w) - 1).cast("long").alias("pane_index"),
+                F.timestamp_micros("_t").alias("fired_at"),
+                F.lit("LATE").alias("timing"),
+                (F.coalesce("_base", F.lit(0)) + F.sum("views").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                .cast("long").alias("views"),
+            )
+        )
+        on_time_panes = on_time_panes.unionByName(late_panes)
     return early_panes.unionByName(on_time_panes).select(
         "page_key",
         F.timestamp_micros("_ws").alias("window_start"),

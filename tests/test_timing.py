@@ -119,3 +119,26 @@ def test_page_window_early_panes_simulated(spark, folder, views):
     extra, missing = set(got) - set(want), set(want) - set(got)
     assert not extra and not missing, (sorted(extra, key=repr)[:5], sorted(missing, key=repr)[:5])
     assert len(got) == len(want)
+
+
+def test_page_window_late_panes(spark, folder, views):
+    wm = sim.watermarks(views)
+    r = views[views.event_ts.notna()].copy()
+    r["a"] = r.arrival_ts.map(sim.micros)
+    r["e"] = r.event_ts.map(sim.micros)
+    r["wm"] = r.index.map(wm)
+    hour, lateness = 3_600_000_000, 1_800_000_000
+    r["ws"] = r.e - r.e % hour
+    late = r[r.wm.notna() & (r.wm >= r.ws + hour) & (r.wm < r.ws + hour + lateness)]
+    on_time = r[r.wm.isna() | (r.wm < r.ws + hour)]
+    res = timing.page_window_early_panes(spark, folder, lateness="30 minutes").toPandas()
+    got = res[res.timing == "LATE"]
+    # One LATE pane per distinct (page, window, arrival instant) of a late row.
+    want_n = len(late.assign(pk=late.page_key.fillna(NULL_PAGE)).groupby(["pk", "ws", "a"]))
+    assert len(got) == want_n
+    # The last pane of each window counts every on-time and late row.
+    final = res.sort_values("pane_index").groupby(
+        [res.page_key.fillna(NULL_PAGE), res.window_start.map(sim.micros)]).views.last()
+    both = pd.concat([on_time, late])
+    want = both.groupby([both.page_key.fillna(NULL_PAGE), "ws"]).size()
+    assert final.sort_index().tolist() == want.sort_index().tolist()
