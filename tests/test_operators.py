@@ -173,3 +173,21 @@ def test_empty_inputs(spark):
     assert asof_backward(left, right, ["k"], "t", "rt", ["v"]).count() == 0
     some = spark.createDataFrame([("a", 5)], "k STRING, t BIGINT")
     assert asof_backward(some, right, ["k"], "t", "rt", ["v"]).first().match is None
+
+
+def test_keyed_log_partitions(spark):
+    import tempfile
+
+    from eventide.streaming.sinks import keyed_messages, write_keyed_log
+
+    rows = [(f"m{i % 7}" if i % 10 else None, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k STRING, i INT")
+    msgs = keyed_messages(df, F.encode("k", "UTF-8"), F.encode(F.col("i").cast("string"), "UTF-8"), 8, F.col("i"))
+    out = tempfile.mkdtemp(prefix="eventide-log-")
+    write_keyed_log(msgs, out)
+    back = spark.read.parquet(out)
+    assert back.count() == 400
+    per_key = back.where(F.col("msg_key").isNotNull()).groupBy("msg_key").agg(F.countDistinct("partition").alias("p"))
+    assert per_key.agg(F.max("p")).first()[0] == 1
+    keyless = back.where(F.col("msg_key").isNull()).select("partition").distinct().count()
+    assert keyless > 1
