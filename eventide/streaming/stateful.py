@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from typing import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,26 +61,40 @@ def table_state_lookup(
     )
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["t_", "kind_", "o_"], kind="stable", na_position="first")
+        rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
+        rows = rows.sort_values(["t_", "kind_", "o_"], kind="stable", na_position="first").reset_index(drop=True)
         cur = tuple(state.get) if state.exists else None
-        out_vals = {n: [] for n in value_names}
-        out_keep = {c: [] for c in keep}
-        for rec in rows.itertuples(index=False):
-            if rec.kind_ == 0:
-                cand = (int(rec.t_), int(rec.o_), bool(rec.del_), *[getattr(rec, n) for n in value_names])
-                if cur is None or (cand[0], cand[1]) > (cur[0], cur[1]):
-                    cur = cand
-            else:
-                visible = cur is not None and not cur[2]
-                for i, n in enumerate(value_names):
-                    out_vals[n].append(cur[3 + i] if visible else None)
-                for c in keep:
-                    out_keep[c].append(getattr(rec, c))
+        is_change = (rows["kind_"] == 0).to_numpy()
+        pos = np.arange(len(rows))
+        # Sorted by (time, kind, order), the latest change so far is the greatest
+        # change of this batch so far; the carried state wins if it is greater.
+        last = np.maximum.accumulate(np.where(is_change, pos, -1))
+        events = np.nonzero(~is_change)[0]
+        lc = last[events]
+        t_vals = rows["t_"].to_numpy()
+        o_vals = rows["o_"].to_numpy()
+        from_batch = lc >= 0
+        at = np.where(from_batch, lc, 0)
+        if cur is not None:
+            t_at = t_vals[at].astype(np.int64)
+            o_at = o_vals[at].astype(np.int64)
+            from_batch = from_batch & ((t_at > cur[0]) | ((t_at == cur[0]) & (o_at > cur[1])))
+        out = rows.loc[events, list(keep)].reset_index(drop=True)
+        del_all = rows["del_"].to_numpy(dtype=object)
+        deleted = np.array([bool(x) for x in del_all[at]], dtype=bool)
+        for i, n in enumerate(value_names):
+            picked = rows[n].to_numpy(dtype=object)[at]
+            carried = None if cur is None or cur[2] else cur[3 + i]
+            out[n] = np.where(from_batch, np.where(deleted, None, picked), carried)
+        if is_change.any():
+            j = int(np.nonzero(is_change)[0][-1])
+            cand = (int(t_vals[j]), int(o_vals[j]), bool(del_all[j]), *[rows[n].iloc[j] for n in value_names])
+            if cur is None or (cand[0], cand[1]) > (cur[0], cur[1]):
+                cur = cand
         if cur is not None:
             state.update(cur)
-        if out_keep[keep[0]]:
-            yield pd.DataFrame({**out_keep, **out_vals})
+        if len(out):
+            yield out
 
     keyed = both.where(F.col("k_").isNotNull()).groupBy("k_").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout

@@ -173,3 +173,44 @@ def test_router_resumes_without_duplicates(spark):
     run()
     total = sum(spark.read.parquet(f"{work}/{n}").count() for n in outputs)
     assert total == raw.num_rows
+
+
+def test_table_state_lookup_over_time_ordered_batches(spark):
+    import pyarrow.compute as pc
+
+    from tests.conftest import data_root
+
+    from eventide.plans.settings import settings_lookup_at_arrival
+    from eventide.streaming.stateful import table_state_lookup
+
+    folder = f"{data_root()}/odd"
+    views = pq.read_table(f"{folder}/page_views.parquet")
+    changes = pq.read_table(f"{folder}/setting_changes.parquet")
+    work = tempfile.mkdtemp(prefix="eventide-state-batches-")
+    vdir, cdir = os.path.join(work, "views"), os.path.join(work, "changes")
+    os.makedirs(vdir)
+    os.makedirs(cdir)
+    arrival_ms = pc.divide(pc.cast(views["arrival_ts"], "int64"), 1000)
+    lo = min(pc.min(changes["last_modified"]).as_py(), pc.min(arrival_ms).as_py())
+    hi = max(pc.max(changes["last_modified"]).as_py(), pc.max(arrival_ms).as_py()) + 1
+    edges = [lo + (hi - lo) * i // 4 for i in range(5)]
+    for i in range(4):
+        # Part i of both streams covers the same time range, so batches arrive in time order.
+        vm = pc.and_(pc.greater_equal(arrival_ms, edges[i]), pc.less(arrival_ms, edges[i + 1]))
+        cm = pc.and_(pc.greater_equal(changes["last_modified"], edges[i]), pc.less(changes["last_modified"], edges[i + 1]))
+        pq.write_table(views.filter(vm), os.path.join(vdir, f"part-{i}.parquet"))
+        pq.write_table(changes.filter(cm), os.path.join(cdir, f"part-{i}.parquet"))
+    vs = spark.readStream.schema(spark.read.parquet(vdir).schema).option("maxFilesPerTrigger", 1).parquet(vdir)
+    cs = spark.readStream.schema(spark.read.parquet(cdir).schema).option("maxFilesPerTrigger", 1).parquet(cdir)
+    keep = ["view_id", "src_partition", "src_offset", "arrival_ts"]
+    res = table_state_lookup(
+        vs, cs,
+        event_key=F.col("member_key"), event_time_us=F.unix_micros("arrival_ts"),
+        change_key=F.col("member_id").cast("string"), change_time_us=F.col("last_modified") * 1000,
+        change_order=F.col("seq"), values=[("name", F.col("name"))], deleted=F.col("op") == "DELETE", keep=keep,
+    )
+    q = run_available(res.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/ckpt")
+    assert len(q.recentProgress) >= 4
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select(*keep, "name").collect())
+    want = sorted(tuple(r) for r in settings_lookup_at_arrival(spark, folder).select(*keep, "name").collect())
+    assert got == want
