@@ -147,10 +147,12 @@ def remote_lookup(
         client.open()
         try:
             for pdf in batches:
-                wanted = [k for k in pd.unique(pdf[key]) if k is not None and not pd.isna(k)]
+                keys = pdf[key]
+                wanted = list(pd.unique(keys.dropna()))
                 found = client.get_many(wanted) if wanted else {}
                 for n in value_names:
-                    pdf[n] = [None if pd.isna(k) else (found.get(k) or {}).get(n) for k in pdf[key]]
+                    mapped = keys.map({k: v.get(n) for k, v in found.items() if v is not None})
+                    pdf[n] = mapped.astype(object).where(mapped.notna(), None)
                 yield pdf
         finally:
             client.close()
