@@ -18,19 +18,21 @@ class WaveletTree:
             before = np.cumsum(np.bitwise_count(packed), dtype=np.int64) - np.bitwise_count(packed)
             self.levels.append((bit, packed, before, len(ones) - int(ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        #: Where each symbol's occurrences begin on the last level.
+        self.begin = np.zeros(1 << bits, np.int64)
+        self.begin = self._follow(np.arange(1 << bits), self.begin)
+
+    def _follow(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Where each place leads, if its symbol is followed through all levels."""
+        for bit, packed, before, zeros in self.levels:
+            block = place >> 6
+            ones = before[block] + np.bitwise_count(packed[block] & ((ONE << (place & 63).astype(np.uint64)) - ONE))
+            place = np.where((symbol >> bit) & 1 == 1, zeros + ones, place - ones)
+        return place
 
     def rank(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
         """How often each symbol stands before its place."""
-        start = np.zeros_like(place)
-        for bit, packed, before, zeros in self.levels:
-            one = (symbol >> bit) & 1 == 1
-            ends = []
-            for at in (start, place):
-                block = at >> 6
-                ones = before[block] + np.bitwise_count(packed[block] & ((ONE << (at & 63).astype(np.uint64)) - ONE))
-                ends.append(np.where(one, zeros + ones, at - ones))
-            start, place = ends
-        return place - start
+        return self._follow(symbol, place) - self.begin[symbol]
 
 
 class FMIndex:

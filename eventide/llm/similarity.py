@@ -20,7 +20,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
@@ -43,6 +43,8 @@ SIZE_BITS = 20
 LARGEST = (1 << SIZE_BITS) - 1
 #: Shingles that one task takes for a region.
 REGION_SHINGLES = 8_000_000
+#: Size of the bit map of texts in regions, which every task holds for a while.
+FILTER_BITS = 25
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -124,17 +126,20 @@ def similarity(s: np.ndarray, tokens: np.ndarray, owner: np.ndarray, sizes: np.n
 
 def link_region(sets: list[np.ndarray]) -> np.ndarray:
     """The component of each set of a region, named by one of its members."""
-    group = np.arange(len(sets))
+    group, gained = np.arange(len(sets)), True
     active = np.arange(len(sets))
     while len(active) > 1 and len(np.unique(group[active])) > 1:
-        # Pivots come from the smallest group, whose members are soon all compared.
+        # A pivot of the largest group gathers many texts at once.  When that brings nothing more,
+        # pivots of the smallest group settle the texts that stand apart.
         names, inverse, count = np.unique(group[active], return_inverse=True, return_counts=True)
-        at = int(np.flatnonzero(inverse == count.argmin())[0])
+        at = int(np.flatnonzero(inverse == (count.argmax() if gained else count.argmin()))[0])
         pivot, active = active[at], np.delete(active, at)
         sizes = np.array([len(sets[i]) for i in active])
         common, joint = similarity(sets[pivot], np.concatenate([sets[i] for i in active]), np.repeat(np.arange(len(active)), sizes), sizes)
         linked = common * DENOMINATOR >= joint * NUMERATOR
-        group[np.isin(group, group[active[linked]])] = group[pivot]
+        reached = np.setdiff1d(group[active[linked]], group[pivot])
+        gained = len(reached) > 0
+        group[np.isin(group, reached)] = group[pivot]
         distance = 1 - common / joint
         outside = distance[~linked]
         # A linked text stays only if it could reach one that isn't.
@@ -238,7 +243,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = signed.where("bucket IS NULL").withColumn("set", F.when(F.col("n_shingles") > 0, F.xxhash64("node", "check")))
     sets = texts.where("set IS NOT NULL").groupBy("node", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(sets.join(regions.withColumnRenamed("root", "region"), "node"), "region_members")
-    inside = docs.select("row", "text").join(members.select("row", "set", "region"), "row").select("set", "text", "region") \
+    # Most texts are in no region; a bit map of fixed size keeps them from being shuffled.
+    inside = docs.where(in_bit_map(F.col("row"), bit_map(members, "row"))).select("row", "text").join(members.select("row", "set", "region"), "row").select("set", "text", "region") \
         .mapInArrow(_attach, "node long, region long, n_shingles long, shingles binary")
     inside = divide(inside, region_sizes(members), region_shingles)
     links = inside.repartition("region").sortWithinPartitions("region", "node").mapInPandas(_link, "a long, b long")
@@ -252,6 +258,31 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return texts.join(ids, "set", "left").select("doc_id", "n_shingles", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _bit(column: Column) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)) + 1
+
+
+def bit_map(rows: DataFrame, column: str) -> np.ndarray:
+    """A bit map of ``FILTER_BITS`` bits with those of all values of ``column`` set."""
+    parts = rows.select(_bit(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    out = np.zeros((-(-(1 << FILTER_BITS) // 32768), 4096), np.uint8)
+    for r in parts.toLocalIterator():
+        out[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return out.ravel()
+
+
+def in_bit_map(column: Column, bits: np.ndarray) -> Column:
+    """Whether a value's bit is set: always for those put in, and rarely for others."""
+
+    @F.pandas_udf("boolean")
+    def is_set(bit: pd.Series) -> pd.Series:
+        at = bit.to_numpy() - 1
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return is_set(_bit(column))
+
+
 def _signer(buckets: int):
     """Rows for each text, and for each bucket the shingles to count."""
 
