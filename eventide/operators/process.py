@@ -13,7 +13,9 @@ import urllib.request
 from typing import Callable, Iterable, Iterator, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 
@@ -27,6 +29,21 @@ class RowTask(Protocol):
     def close(self) -> None: ...
 
 
+INTEGERS = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+
+def map_frames(df: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]], schema: StructType | str) -> DataFrame:
+    """``mapInPandas``, but integers stay integers in columns that hold nulls."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for out in run(b.to_pandas(types_mapper=INTEGERS.get) for b in batches):
+            yield pa.RecordBatch.from_pandas(out, schema=arrow, preserve_index=False)
+
+    return df.mapInArrow(convert, schema)
+
+
 def process_rows(df: DataFrame, make_task: Callable[[], RowTask], schema: StructType | str) -> DataFrame:
     """Run a task over every partition: zero or more output rows per input batch."""
 
@@ -41,7 +58,7 @@ def process_rows(df: DataFrame, make_task: Callable[[], RowTask], schema: Struct
         finally:
             task.close()
 
-    return df.mapInPandas(run, schema)
+    return map_frames(df, run, schema)
 
 
 class PassThroughTask:
@@ -131,7 +148,7 @@ def async_requests(
             if close:
                 close()
 
-    return df.mapInPandas(run, out_schema)
+    return map_frames(df, run, out_schema)
 
 
 def composite(*steps: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:

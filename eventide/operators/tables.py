@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators.process import map_frames
 from eventide.operators.asof import DEFAULT_BUCKET_US, asof_backward, next_in_order
 from eventide.operators.ordering import last_by
 
@@ -148,13 +149,13 @@ def remote_lookup(
         try:
             for pdf in batches:
                 keys = pdf[key]
-                wanted = list(pd.unique(keys.dropna()))
+                wanted = keys.dropna().unique().tolist()
                 found = client.get_many(wanted) if wanted else {}
                 for n in value_names:
-                    mapped = keys.map({k: v.get(n) for k, v in found.items() if v is not None})
-                    pdf[n] = mapped.astype(object).where(mapped.notna(), None)
+                    values = {k: v.get(n) for k, v in found.items() if v is not None}
+                    pdf[n] = pd.Series([None if k is pd.NA else values.get(k) for k in keys.tolist()], index=pdf.index, dtype=object)
                 yield pdf
         finally:
             client.close()
 
-    return events.mapInPandas(enrich, out_schema)
+    return map_frames(events, enrich, out_schema)

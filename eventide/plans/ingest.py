@@ -23,10 +23,10 @@ from eventide.streaming.sinks import fan_out, keyed_messages, merge_latest, read
 CHANGE_SCHEMA = "seq BIGINT, member_id BIGINT, name STRING, locale STRING, op STRING, last_modified BIGINT"
 
 
-def changelog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def changelog_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the settings change stream keyed by member, each change stamped with
     its event time; changes without a member id go to a quarantine table."""
-    root = run_folder(spark, "changelog_ingest")
+    root = location or run_folder(spark, "changelog_ingest")
     changes = stream_table(spark, data_dir, "setting_changes", schema=CHANGE_SCHEMA).select(
         "seq",
         F.col("member_id").cast("string").alias("member_key"),
@@ -56,10 +56,10 @@ def settings_upsert_writer(changes: DataFrame, table_path: str):
     return changes.writeStream.foreachBatch(merge)
 
 
-def latest_settings_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_settings_upsert_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the change stream into a stored latest-value table batch by batch;
     returns the table's final content without deleted members."""
-    root = run_folder(spark, "latest_settings_upsert_stream")
+    root = location or run_folder(spark, "latest_settings_upsert_stream")
     changes = stream_table(spark, data_dir, "setting_changes", schema=CHANGE_SCHEMA)
     run_available(settings_upsert_writer(changes, f"{root}/table"), f"{root}/_checkpoint")
     table = read_latest_version(spark, f"{root}/table")
@@ -75,10 +75,10 @@ SELECT member_id, name, locale, last_modified, seq FROM (
 LAST_SEEN_COLUMNS = ["member_id", "view_id", "page_key", "event_ts", "arrival_ts", "src_partition", "src_offset"]
 
 
-def member_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_last_seen(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each member's most recent page view in a stored table, merged batch by
     batch from the view stream; the result does not depend on arrival order."""
-    root = run_folder(spark, "member_last_seen")
+    root = location or run_folder(spark, "member_last_seen")
     views = stream_table(spark, data_dir, "page_views")
     merge = merge_latest(
         f"{root}/table", ["member_id"], last_seen_order(), LAST_SEEN_COLUMNS,
@@ -88,10 +88,10 @@ def member_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_latest_version(spark, f"{root}/table").select("member_id", "view_id", "page_key", "event_ts")
 
 
-def keyed_log_sink(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+def keyed_log_sink(spark: SparkSession, data_dir: str, partitions: int = 16, location: str | None = None) -> DataFrame:
     """Write page views to a partitioned output log keyed by member, with a JSON
     value; equal keys land in the same partition."""
-    root = run_folder(spark, "keyed_log_sink")
+    root = location or run_folder(spark, "keyed_log_sink")
     views = stream_table(spark, data_dir, "page_views")
     value = json_text(
         F.col("view_id").alias("viewId"),
@@ -109,11 +109,11 @@ def keyed_log_sink(spark: SparkSession, data_dir: str, partitions: int = 16) ->
     return spark.read.parquet(f"{root}/log").select("msg_key", "msg_value")
 
 
-def views_landed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_landed_by_day(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the page-view log in a folder partitioned by UTC event date; a rerun
     replaces each date's files atomically (dynamic partition overwrite)."""
     configure(spark)
-    root = run_folder(spark, "views_landed_by_day")
+    root = location or run_folder(spark, "views_landed_by_day")
     views = read_table(spark, data_dir, "page_views").withColumn("event_date", F.to_date("event_ts"))
     write_parquet(views, root, partition_by=["event_date"])
     back = spark.read.parquet(root)
@@ -129,7 +129,7 @@ FROM page_views
 """
 
 
-def settings_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_enrichment_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Join the page-view stream to the settings table as it stands when each
     batch of views is processed.
 
@@ -137,7 +137,7 @@ def settings_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     view batch re-reads the newest committed table version, so views see the
     changes merged so far rather than a snapshot fixed at query start.
     """
-    root = run_folder(spark, "settings_enrichment_stream")
+    root = location or run_folder(spark, "settings_enrichment_stream")
     changes = stream_table(spark, data_dir, "setting_changes", schema=CHANGE_SCHEMA)
     run_available(settings_upsert_writer(changes, f"{root}/table"), f"{root}/_checkpoint_changes")
     views = stream_table(spark, data_dir, "page_views").select("view_id", "src_partition", "src_offset", "member_key")

@@ -173,10 +173,10 @@ def first_deliveries(views: DataFrame) -> DataFrame:
     return first_by(views, ["view_id"], DELIVERY_ORDER)
 
 
-def dedup_redelivered_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_redelivered_views(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Drop replays and producer retries, keeping each view's first delivery; the
     result is written as a table and read back."""
-    out = run_folder(spark, "dedup_redelivered_views")
+    out = location or run_folder(spark, "dedup_redelivered_views")
     write_parquet(first_deliveries(page_views(spark, data_dir)), out)
     return spark.read.parquet(out)
 
@@ -232,11 +232,11 @@ def split_valid(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, flagged.where(any_flag)
 
 
-def page_view_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_view_validation(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write flagged page views to a quarantine table with their reasons and pass
     the others on; returns the quarantine table."""
     clean, flagged = split_valid(page_views(spark, data_dir))
-    root = run_folder(spark, "page_view_validation")
+    root = location or run_folder(spark, "page_view_validation")
     cols = ["view_id", "src_partition", "src_offset", "key_mismatch", "missing_event_time", "clock_ahead"]
     write_parquet(flagged.select(*cols), f"{root}/quarantine")
     write_parquet(clean, f"{root}/valid")

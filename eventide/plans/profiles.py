@@ -12,13 +12,13 @@ from eventide.session import configure, read_table, run_folder, table_path, writ
 from eventide.sources.remote import read_remote_table
 
 
-def remote_profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def remote_profile_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Copy the read-only profile table into a local snapshot table.  The read is
     split by the source's own parallelism (file splits here, range queries on a
     numeric column for JDBC)."""
     configure(spark)
     remote = read_remote_table(spark, "parquet", {"path": table_path(data_dir, "profiles")})
-    out = run_folder(spark, "remote_profile_snapshot")
+    out = location or run_folder(spark, "remote_profile_snapshot")
     write_parquet(remote, out)
     return spark.read.parquet(out)
 

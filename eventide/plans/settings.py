@@ -46,9 +46,9 @@ def latest_settings(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_settings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_settings_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the latest-value settings table and write it as a keyed snapshot."""
-    out = run_folder(spark, "latest_settings_table")
+    out = location or run_folder(spark, "latest_settings_table")
     table = latest_settings(setting_changes(spark, data_dir))
     write_parquet(table.repartition("member_id").sortWithinPartitions("member_id"), out)
     return spark.read.parquet(out)
@@ -74,9 +74,9 @@ def change_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def settings_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_history_intervals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the settings history table: validity interval of every change."""
-    out = run_folder(spark, "settings_history_intervals")
+    out = location or run_folder(spark, "settings_history_intervals")
     h = change_history(setting_changes(spark, data_dir))
     write_parquet(h.select("member_id", "seq", "op", "name", "valid_from", "valid_to"), out)
     return spark.read.parquet(out)
@@ -104,10 +104,10 @@ def daily_snapshots(changes: DataFrame, first_day: dt.date, days: int) -> DataFr
     )
 
 
-def settings_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_daily_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish one snapshot per day (2026-03-02 .. 2026-03-08); a rerun replaces a
     date's snapshot atomically through dynamic partition overwrite."""
-    out = run_folder(spark, "settings_daily_snapshot")
+    out = location or run_folder(spark, "settings_daily_snapshot")
     snaps = daily_snapshots(setting_changes(spark, data_dir), SNAPSHOT_FIRST_DAY, SNAPSHOT_DAYS)
     write_parquet(snaps, out, partition_by=["snapshot_date"])
     back = spark.read.parquet(out)
@@ -129,11 +129,11 @@ SELECT snapshot_date, member_id, name, locale, seq FROM w WHERE rn = 1 AND op <>
 
 # --- enrichment of page views ------------------------------------------------------
 
-def settings_view_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def settings_view_enrichment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Attach to each page view the name from the latest settings table, matched on
     the message key exactly; the table is written as a stored table first."""
     configure(spark)
-    table_path = run_folder(spark, "settings_view_enrichment")
+    table_path = location or run_folder(spark, "settings_view_enrichment")
     write_parquet(latest_settings(setting_changes(spark, data_dir)), table_path)
     table = spark.read.parquet(table_path)
     views = read_table(spark, data_dir, "page_views").select("view_id", "src_partition", "src_offset", "member_key")

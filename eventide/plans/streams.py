@@ -36,13 +36,15 @@ def two_joins(records: DataFrame, within: str = JOIN_WITHIN) -> DataFrame:
     return j.select("output", "key", "left_value", "left_ts", "right_value", "right_ts")
 
 
-def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int = 8, location: str | None = None) -> DataFrame:
     """Read the three partitioned streams once, join input1 and input3 with the
     filtered input2 within 10 s, and write output1 and output2 as separate
     partitioned outputs."""
     configure(spark)
-    root = run_folder(spark, "three_input_two_joins")
-    records = stream_table(spark, data_dir, "stream_records").withWatermark("ts", "10 minutes")
+    root = location or run_folder(spark, "three_input_two_joins")
+    # No watermark: replays arrive long after their event time and still count.  The state
+    # holds every record, on local disk beyond memory.
+    records = stream_table(spark, data_dir, "stream_records")
     pairs = two_joins(records)
 
     def write(batch: DataFrame, batch_id: int) -> None:

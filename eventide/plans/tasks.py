@@ -16,11 +16,11 @@ from eventide.streaming.runner import run_available
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "msg_key", "msg_value"]
 
 
-def passthrough_task_containment(spark: SparkSession, data_dir: str, stream_name: str = "copied") -> DataFrame:
+def passthrough_task_containment(spark: SparkSession, data_dir: str, stream_name: str = "copied", location: str | None = None) -> DataFrame:
     """Copy every message to a named output stream through a per-message task
     (set up once per task, always closed), then check that the output holds
     every input key-value pair; missing pairs are written to a report."""
-    root = run_folder(spark, "passthrough_task_containment")
+    root = location or run_folder(spark, "passthrough_task_containment")
     msgs = stream_table(spark, data_dir, "raw_messages").select(*MESSAGE_COLUMNS)
     copied = process_rows(msgs, PassThroughTask, msgs.schema)
     writer = copied.writeStream.format("parquet").option("path", f"{root}/streams/{stream_name}")

@@ -89,11 +89,11 @@ def late_row_status(views: DataFrame, size: str = "1 hour", lateness: str = "90
     )
 
 
-def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Audit of 1-hour windows with 90 minutes of allowed lateness; kept and
     dropped rows are written to separate outputs."""
     labelled = late_row_status(_views(spark, data_dir))
-    root = run_folder(spark, "late_row_audit")
+    root = location or run_folder(spark, "late_row_audit")
     write_parquet(labelled.withColumn("output", F.when(F.col("status") == "dropped", "dropped").otherwise("kept")),
                   root, partition_by=["output"])
     return spark.read.parquet(root).select("view_id", "src_partition", "src_offset", "window_start", "status")

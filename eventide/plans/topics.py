@@ -76,6 +76,10 @@ def processed_prefix_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- decoding ----------------------------------------------------------------------
 
+#: The last millisecond of the year 9999.
+MAX_EPOCH_MILLIS = 253_402_300_799_999
+
+
 def decode_page_views(msgs: DataFrame) -> DataFrame:
     """Page-view messages with the decoded record ``rec`` and flag ``decoded``.
 
@@ -85,6 +89,8 @@ def decode_page_views(msgs: DataFrame) -> DataFrame:
     """
     rec = json_record(F.col("msg_value").cast("string"), PAGE_VIEW_MESSAGE)
     ok = F.coalesce(is_utf8("msg_value"), F.lit(False)) & record_ok(rec, ["viewId", "time"])
+    # Times beyond what a timestamp can hold are undecodable too.
+    ok = ok & F.coalesce(F.abs(rec["time"].cast("decimal(20,0)")) <= MAX_EPOCH_MILLIS, F.lit(False))
     return msgs.where(F.col("topic") == VIEW_TOPIC).select("*", rec.alias("rec"), ok.alias("decoded"))
 
 
@@ -102,10 +108,10 @@ def page_view_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def page_view_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_view_topic_decode(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stream the page-view topic from the oldest offset, land decoded rows in a
     table and undecodable messages (topic, partition, offset) in a quarantine."""
-    root = run_folder(spark, "page_view_topic_decode")
+    root = location or run_folder(spark, "page_view_topic_decode")
     msgs = stream_table(spark, data_dir, "raw_messages").where(F.col("topic") == VIEW_TOPIC)
     outputs = {
         "rows": (F.col("decoded"), page_view_rows, f"{root}/page_views"),
@@ -120,15 +126,17 @@ def route(msgs: DataFrame) -> DataFrame:
     rec = json_record(F.col("msg_value").cast("string"), PAGE_VIEW_MESSAGE)
     utf8 = F.coalesce(is_utf8("msg_value"), F.lit(False))
     view_ok = (F.col("topic") == VIEW_TOPIC) & utf8 & record_ok(rec, ["viewId", "time"])
+    # Times beyond what a timestamp can hold are undecodable too.
+    ok = ok & F.coalesce(F.abs(rec["time"].cast("decimal(20,0)")) <= MAX_EPOCH_MILLIS, F.lit(False))
     text_ok = (F.col("topic") == TEXT_TOPIC) & F.col("msg_value").isNotNull() & utf8
     output = F.when(view_ok, "page_views").when(text_ok, "text").otherwise("quarantine")
     return msgs.select("*", rec.alias("rec"), output.alias("output"), view_ok.alias("decoded"))
 
 
-def topic_router_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_router_fan_out(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Read every raw message once per batch and write each to exactly one output
     table: decoded page views, decoded text messages or the quarantine."""
-    root = run_folder(spark, "topic_router_fan_out")
+    root = location or run_folder(spark, "topic_router_fan_out")
     msgs = stream_table(spark, data_dir, "raw_messages")
     position = ["topic", "partition", "offset"]
     outputs = {
@@ -147,10 +155,10 @@ def topic_router_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def topic_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_running_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Running message count per topic, emitted after every batch; the final
     counts are the last emitted value per topic."""
-    root = run_folder(spark, "topic_running_counts")
+    root = location or run_folder(spark, "topic_running_counts")
     counts = stream_table(spark, data_dir, "raw_messages").groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -166,10 +174,10 @@ TOPIC_RUNNING_COUNTS_SQL = "SELECT topic, count(*) AS n FROM raw_messages GROUP
 
 # --- relay ----------------------------------------------------------------------------
 
-def message_hash_relay(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+def message_hash_relay(spark: SparkSession, data_dir: str, partitions: int = 16, location: str | None = None) -> DataFrame:
     """Relay text messages from the oldest offset to an output stream,
     repartitioned by the string-hash bucket of their value."""
-    root = run_folder(spark, "message_hash_relay")
+    root = location or run_folder(spark, "message_hash_relay")
     msgs = stream_table(spark, data_dir, "raw_messages")
     relayed = (
         text_messages(msgs)
@@ -190,11 +198,11 @@ def message_hash_relay(spark: SparkSession, data_dir: str, partitions: int = 16)
 
 # --- end to end: decode, keep once, enrich --------------------------------------------------
 
-def topic_views_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_views_enriched(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Decode the page-view topic from the oldest offset, keep each view's earliest
     message, and enrich it with the settings name at event time and the profile
     industry; undecodable messages go to a quarantine table."""
-    root = run_folder(spark, "topic_views_enriched")
+    root = location or run_folder(spark, "topic_views_enriched")
     changes = read_table(spark, data_dir, "setting_changes")
     profiles = read_table(spark, data_dir, "profiles").select("member_id", "industry")
     msgs = stream_table(spark, data_dir, "raw_messages").where(F.col("topic") == VIEW_TOPIC)

@@ -46,7 +46,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root.
 
     Each call returns a new path, so reruns never overwrite each other's output
-    unless a caller passes an explicit location instead.
+    unless a caller passes an explicit location instead.  A streaming job that is
+    called again with the same location resumes after its last finished batch.
     """
     return f"{checkpoint_root(spark)}/eventide/{job}/{uuid.uuid4().hex}"
 

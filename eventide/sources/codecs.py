@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -41,7 +41,19 @@ def json_record(text: Column | str, schema: StructType) -> Column:
     an out-of-range number, truncated text).
     """
     full = StructType(list(schema.fields)).add(CORRUPT, "string")
-    return F.from_json(_col(text), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    record = F.from_json(_col(text), full, options)
+    # Reading into a declared string accepts any JSON value, and text after the object is ignored.
+    # The untyped value tells both apart.
+    # In brackets, text after the object isn't valid JSON or makes a second element.
+    values = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit("]")))
+    value = F.try_variant_get(values, "$[0]", "variant")
+    strict = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)) & F.try_variant_get(values, "$[1]", "variant").isNull()
+    for field in schema.fields:
+        if isinstance(field.dataType, StringType):
+            kind = F.schema_of_variant(F.try_variant_get(values, f"$[0].{field.name}", "variant"))
+            strict = strict & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    return F.when(_col(text).isNull() | strict, record).otherwise(record.withField(CORRUPT, _col(text)))
 
 
 def record_ok(record: Column, required: list[str]) -> Column:

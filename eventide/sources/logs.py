@@ -41,10 +41,14 @@ def stream_table(
     configure(spark)
     if schema is None:
         schema = spark.read.parquet(table_path(data_dir, name)).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(data_dir)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return r.parquet(table_path(data_dir, name))
+    # A stream reads folders; the filter picks the table's single file from its folder.
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def read_keyed_log(

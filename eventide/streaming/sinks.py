@@ -96,12 +96,9 @@ def merge_latest(
         b = b.select(*columns)
         current = b
         if batch_id > 0:
-            try:
-                prev = spark.read.parquet(f"{table_path}/v={batch_id - 1}")
-                current = prev.select(*columns).unionByName(b)
-            except Exception as err:  # the previous version must exist after batch 0
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
+            # After the first batch the previous version must exist; without it the merge fails.
+            prev = spark.read.parquet(f"{table_path}/v={batch_id - 1}")
+            current = prev.select(*columns).unionByName(b)
         cond = F.lit(True)
         for k in keys:
             cond = cond & F.col(k).isNotNull()
