@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -80,6 +80,12 @@ def processed_prefix_map(spark: SparkSession, data_dir: str) -> DataFrame:
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 
+def is_page_view(rec: Column) -> Column:
+    """Whether a record parsed cleanly and has an id and a time that a timestamp can hold."""
+    in_range = F.abs(rec["time"].cast("decimal(20,0)")) <= MAX_EPOCH_MILLIS
+    return record_ok(rec, ["viewId", "time"]) & F.coalesce(in_range, F.lit(False))
+
+
 def decode_page_views(msgs: DataFrame) -> DataFrame:
     """Page-view messages with the decoded record ``rec`` and flag ``decoded``.
 
@@ -88,9 +94,7 @@ def decode_page_views(msgs: DataFrame) -> DataFrame:
     string or null and ``durationMs`` integer or null.
     """
     rec = json_record(F.col("msg_value").cast("string"), PAGE_VIEW_MESSAGE)
-    ok = F.coalesce(is_utf8("msg_value"), F.lit(False)) & record_ok(rec, ["viewId", "time"])
-    # Times beyond what a timestamp can hold are undecodable too.
-    ok = ok & F.coalesce(F.abs(rec["time"].cast("decimal(20,0)")) <= MAX_EPOCH_MILLIS, F.lit(False))
+    ok = F.coalesce(is_utf8("msg_value"), F.lit(False)) & is_page_view(rec)
     return msgs.where(F.col("topic") == VIEW_TOPIC).select("*", rec.alias("rec"), ok.alias("decoded"))
 
 
@@ -125,9 +129,7 @@ def route(msgs: DataFrame) -> DataFrame:
     """Tag every message with its output: 'page_views', 'text' or 'quarantine'."""
     rec = json_record(F.col("msg_value").cast("string"), PAGE_VIEW_MESSAGE)
     utf8 = F.coalesce(is_utf8("msg_value"), F.lit(False))
-    view_ok = (F.col("topic") == VIEW_TOPIC) & utf8 & record_ok(rec, ["viewId", "time"])
-    # Times beyond what a timestamp can hold are undecodable too.
-    ok = ok & F.coalesce(F.abs(rec["time"].cast("decimal(20,0)")) <= MAX_EPOCH_MILLIS, F.lit(False))
+    view_ok = (F.col("topic") == VIEW_TOPIC) & utf8 & is_page_view(rec)
     text_ok = (F.col("topic") == TEXT_TOPIC) & F.col("msg_value").isNotNull() & utf8
     output = F.when(view_ok, "page_views").when(text_ok, "text").otherwise("quarantine")
     return msgs.select("*", rec.alias("rec"), output.alias("output"), view_ok.alias("decoded"))
