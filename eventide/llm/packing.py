@@ -26,11 +26,11 @@ from tokenizers import Tokenizer
 from eventide.session import configure, read_table
 
 #: Words whose ids a Python worker remembers.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 350_000
 #: Marks that are split off after a letter.
 TAIL_MARKS = ".,;:!?#$%&*"
 #: Texts encoded at a time, in characters.
-ENCODE_CHARS = 4_000_000
+ENCODE_CHARS = 2_000_000
 #: Windows that are filled together.
 GROUP_WINDOWS = 128
 #: One document in so many is left in small pieces that level the windows.
