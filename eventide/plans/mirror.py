@@ -55,7 +55,7 @@ SELECT view_id, member_id, page_key, event_ts, duration_ms FROM mirror_views
 def mirror_view_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per view id: 'missing', 'extra', 'same' or 'changed' in the mirror."""
     views, mirror = _tables(spark, data_dir)
-    src = first_by(views, ["view_id"], DELIVERY_ORDER).select(*RECORD)
+    src = first_by(views.select(*RECORD, *DELIVERY_ORDER), ["view_id"], DELIVERY_ORDER).select(*RECORD)
     fields = RECORD[1:]
     # Copies in the mirror do not change a status; collapsing them first keeps a
     # heavily repeated view from landing in one task of the full outer join.

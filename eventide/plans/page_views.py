@@ -177,8 +177,9 @@ def dedup_redelivered_views(spark: SparkSession, data_dir: str, location: str |
     """Drop replays and producer retries, keeping each view's first delivery; the
     result is written as a table and read back."""
     out = location or run_folder(spark, "dedup_redelivered_views")
-    write_parquet(first_deliveries(page_views(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    views = first_deliveries(page_views(spark, data_dir))
+    write_parquet(views, out)
+    return spark.read.schema(views.schema).parquet(out)
 
 
 DEDUP_REDELIVERED_VIEWS_SQL = """
@@ -190,7 +191,8 @@ SELECT * EXCLUDE (rn) FROM (
 
 def page_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page and event hour: distinct views, distinct members, total time on page."""
-    v = first_deliveries(page_views(spark, data_dir)).where(F.col("event_ts").isNotNull())
+    needed = page_views(spark, data_dir).select("view_id", "page_key", "event_ts", "member_id", "duration_ms", *DELIVERY_ORDER)
+    v = first_deliveries(needed).where(F.col("event_ts").isNotNull())
     return v.groupBy("page_key", bucket_start("event_ts", "1 hour").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("member_id").alias("members"),

@@ -110,7 +110,7 @@ def settings_daily_snapshot(spark: SparkSession, data_dir: str, location: str |
     out = location or run_folder(spark, "settings_daily_snapshot")
     snaps = daily_snapshots(setting_changes(spark, data_dir), SNAPSHOT_FIRST_DAY, SNAPSHOT_DAYS)
     write_parquet(snaps, out, partition_by=["snapshot_date"])
-    back = spark.read.parquet(out)
+    back = spark.read.schema(snaps.schema).parquet(out)
     return back.select(
         F.col("snapshot_date").cast("date").alias("snapshot_date"), "member_id", "name", "locale", "seq"
     )

@@ -94,9 +94,9 @@ def late_row_audit(spark: SparkSession, data_dir: str, location: str | None = No
     dropped rows are written to separate outputs."""
     labelled = late_row_status(_views(spark, data_dir))
     root = location or run_folder(spark, "late_row_audit")
-    write_parquet(labelled.withColumn("output", F.when(F.col("status") == "dropped", "dropped").otherwise("kept")),
-                  root, partition_by=["output"])
-    return spark.read.parquet(root).select("view_id", "src_partition", "src_offset", "window_start", "status")
+    outputs = labelled.withColumn("output", F.when(F.col("status") == "dropped", "dropped").otherwise("kept"))
+    write_parquet(outputs, root, partition_by=["output"])
+    return spark.read.schema(outputs.schema).parquet(root).select("view_id", "src_partition", "src_offset", "window_start", "status")
 
 
 LATE_ROW_AUDIT_SQL = "WITH " + WATERMARK_CTE + """
@@ -239,3 +239,65 @@ def page_window_early_panes(
         F.timestamp_micros("_we").alias("window_end"),
         "pane_index", "timing", "fired_at", "views",
     )
+
+
+def late_panes(views: DataFrame, size: str = "1 hour", lateness: str = "30 minutes") -> DataFrame:
+    """Per page and window, the ON_TIME pane that fires when the watermark closes the window
+    and one accumulating LATE pane for each later arrival instant within ``lateness``.
+
+    An arrival moves the watermark to its event time at once.  The instant at which the
+    watermark reached each window end is a minimum over one row per slot of event time.
+    ``lateness`` must divide ``size``.
+    """
+    step, late_us, size_us = duration_us(lateness), duration_us(lateness), duration_us(size)
+    v = views.where(F.col("event_ts").isNotNull())
+    start, end = _window_us(size)
+    per_tick = v.groupBy("page_key", start.alias("_ws"), end.alias("_we"), F.unix_micros("arrival_ts").alias("_t")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    t = F.unix_micros("event_ts")
+    seen = v.groupBy((t - F.pmod(t, F.lit(step))).alias("_e")).agg(F.min(F.unix_micros("arrival_ts")).alias("_a"))
+    # Window ends and expiries at which no event lies get a row of their own.
+    bounds = seen.select((F.col("_e") - F.pmod("_e", F.lit(size_us)) + size_us).alias("_we")).distinct()
+    marks = bounds.select(F.explode(F.array(F.col("_we"), F.col("_we") + late_us)).alias("_e"), F.lit(None).cast("long").alias("_a"))
+    from_here_on = Window.partitionBy(F.lit(0)).orderBy(F.desc("_e")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = seen.unionByName(marks).groupBy("_e").agg(F.min("_a").alias("_a")).select("_e", F.min("_a").over(from_here_on).alias("_a"))
+    closed = reached.select(F.col("_e").alias("_we"), F.col("_a").alias("_closed"))
+    expired = reached.select((F.col("_e") - late_us).alias("_we"), F.col("_a").alias("_expired"))
+    fires = (
+        per_tick.join(closed, "_we").join(expired, "_we")
+        .where(F.col("_expired").isNull() | (F.col("_t") <= F.col("_expired")))
+        .groupBy("page_key", "_ws", F.when(F.col("_closed").isNotNull(), F.greatest("_t", "_closed")).alias("_fired"))
+        .agg(F.sum("n").alias("n"))
+    )
+    in_order = Window.partitionBy("page_key", "_ws").orderBy("_fired")
+    index = F.row_number().over(in_order) - 1
+    return fires.select(
+        "page_key",
+        F.timestamp_micros("_ws").alias("window_start"),
+        index.alias("pane_index"),
+        F.when(index == 0, "ON_TIME").otherwise("LATE").alias("timing"),
+        F.timestamp_micros("_fired").alias("fired_at"),
+        F.sum("n").over(in_order).alias("n"),
+    )
+
+
+def page_window_late_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly view counts per page: an on-time pane, then late panes for 30 minutes."""
+    return late_panes(_views(spark, data_dir).select("page_key", "event_ts", "arrival_ts"))
+
+
+PAGE_WINDOW_LATE_PANES_SQL = """
+WITH v AS (SELECT page_key, epoch_us(event_ts) AS e, epoch_us(arrival_ts) AS a,
+                  epoch_us(event_ts) // 3600000000 * 3600000000 AS ws FROM page_views WHERE event_ts IS NOT NULL),
+b AS (SELECT w.ws, min(v.a) FILTER (WHERE v.e >= w.ws + 3600000000) AS closed,
+             min(v.a) FILTER (WHERE v.e >= w.ws + 5400000000) AS expired
+      FROM (SELECT DISTINCT ws FROM v) w, v GROUP BY w.ws),
+f AS (SELECT page_key, ws, CASE WHEN closed IS NOT NULL THEN greatest(a, closed) END AS fired, count(*) AS n
+      FROM v JOIN b USING (ws) WHERE expired IS NULL OR a <= expired GROUP BY ALL),
+p AS (SELECT *, (row_number() OVER o - 1)::INT AS i, sum(n) OVER o AS total
+      FROM f WINDOW o AS (PARTITION BY page_key, ws ORDER BY fired))
+SELECT page_key, make_timestamp(ws) AS window_start, i AS pane_index, CASE i WHEN 0 THEN 'ON_TIME' ELSE 'LATE' END AS timing,
+       make_timestamp(fired) AS fired_at, total::BIGINT AS n
+FROM p
+"""
