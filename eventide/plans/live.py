@@ -7,10 +7,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.text import prefixed
 from eventide.plans.ingest import CHANGE_SCHEMA
 from eventide.plans.settings import SETTINGS_LOOKUP_AT_ARRIVAL_SQL
 from eventide.session import run_folder
 from eventide.sources.logs import stream_table
+from eventide.streaming.panes import live_window_panes
+from eventide.streaming.runner import run_until_idle
 from eventide.streaming.tables import TableRow, end_marks, process_with_table, run_to_end, timed
 
 CHANGE, VIEW = 0, 1
@@ -114,3 +117,15 @@ def settings_lookup_at_arrival_stream(spark: SparkSession, data_dir: str, locati
 
 
 SETTINGS_LOOKUP_AT_ARRIVAL_STREAM_SQL = SETTINGS_LOOKUP_AT_ARRIVAL_SQL
+
+
+def windowed_count_panes_live(spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Page views per 5-second event-time window, in panes fired 5 s by the clock after their first row.
+
+    Rows more than 1 s late for their window are dropped.  The stream stops after its last pane.
+    """
+    root = location or run_folder(spark, "windowed_count_panes_live")
+    views = stream_table(spark, data_dir, "page_views", max_files_per_trigger=files_per_batch).where(F.col("event_ts").isNotNull())
+    panes = live_window_panes(views, "event_ts", "5 seconds", "5 seconds", "1 second").withColumn("message", prefixed("Count in window is ", "n"))
+    run_until_idle(panes.writeStream.format("parquet").option("path", f"{root}/panes"), f"{root}/_checkpoint", idle_s=5)
+    return spark.read.schema(panes.schema).parquet(f"{root}/panes")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import bucket_start
-from eventide.operators.tables import lookup
+from eventide.operators.tables import lookup, remote_lookup
 from eventide.plans.page_views import first_deliveries
 from eventide.session import configure, read_table, run_folder, table_path, write_parquet
+from eventide.sources.keyed_store import ParquetStore
 from eventide.sources.remote import read_remote_table
 
 
@@ -59,3 +60,25 @@ WITH first AS (
 SELECT p.industry, make_timestamp(epoch_us(f.event_ts) // 3600000000 * 3600000000) AS hour_start, count(*) AS views
 FROM first f LEFT JOIN profiles p ON p.member_id = f.member_id GROUP BY 1, 2
 """
+
+
+def changed_member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profile of each member whose settings changed, fetched by key; ``found`` is false
+    for members that the store lacks.
+
+    Members are sorted over the tasks, so each asks for one range of keys with one client.
+    """
+    configure(spark)
+    path, columns = table_path(data_dir, "profiles"), ["display_name", "headline", "industry", "country", "updated_at"]
+    members = read_table(spark, data_dir, "setting_changes").select(F.col("member_id").alias("asked")).where("asked IS NOT NULL").distinct()
+    members = members.repartitionByRange("asked").sortWithinPartitions("asked")
+    schema = read_table(spark, data_dir, "profiles").select("member_id", *columns).schema
+    found = remote_lookup(members, "asked", lambda: ParquetStore(path, "member_id", columns), schema)
+    return found.select(F.col("asked").alias("member_id"), F.col("member_id").isNotNull().alias("found"), *columns)
+
+
+CHANGED_MEMBER_PROFILES_SQL = """
+SELECT c.member_id, p.member_id IS NOT NULL AS found, p.display_name, p.headline, p.industry, p.country, p.updated_at
+FROM (SELECT DISTINCT member_id FROM setting_changes WHERE member_id IS NOT NULL) c
+LEFT JOIN profiles p ON p.member_id = c.member_id
+"""

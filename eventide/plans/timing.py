@@ -16,6 +16,8 @@ from eventide.operators.asof import asof_forward
 from eventide.operators.panes import first_arrival_panes, panes_from_ticks
 from eventide.operators.watermark import arrival_ticks, with_watermark_met
 from eventide.session import configure, read_table, run_folder, write_parquet
+from eventide.streaming.tables import end_marks, run_to_end, timed
+from eventide.streaming.windows import closed_window_counts_stream
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,30 +34,26 @@ def _window_us(size: str):
 
 # --- closed windows ------------------------------------------------------------------
 
-def closed_window_counts_of(views: DataFrame, size: str = "1 minute", delay: str = "10 minutes") -> DataFrame:
-    """Counts per window of the rows that arrived while their window was open.
-
-    Rows collapse to (arrival instant, window) counts before the watermark is
-    attached, so the join carries one row per tick and window, not per view.
-    """
-    v = views.where(F.col("event_ts").isNotNull())
-    start, end = _window_us(size)
-    per_tick = v.groupBy(F.unix_micros("arrival_ts").alias("_a"), start.alias("_ws"), end.alias("_we")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    ticks = arrival_ticks(v, "event_ts", "arrival_ts")
-    kept = per_tick.join(ticks, "_a", "left").where(
-        F.col("_wm").isNull() | (F.col("_wm") - F.lit(duration_us(delay)) < F.col("_we"))
-    )
-    return kept.groupBy("_ws", "_we").agg(F.sum("_n").alias("n")).select(
-        F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros("_we").alias("window_end"), "n"
-    )
+def arrived_in_time(views: DataFrame, size: str = "1 minute", delay: str = "10 minutes") -> DataFrame:
+    """Event times of the rows that arrived while their window was open."""
+    v = views.where(F.col("event_ts").isNotNull()).select("event_ts", "arrival_ts")
+    met = with_watermark_met(v, "event_ts", "arrival_ts", duration_us(delay), out="_wm")
+    return met.where(F.col("_wm").isNull() | (F.col("_wm") < _window_us(size)[1])).select("event_ts")
 
 
-def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_window_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """1-minute view counts emitted once the 10-minute-delayed watermark passes
-    the window end; rows arriving after their window closed are left out."""
-    return closed_window_counts_of(_views(spark, data_dir))
+    the window end; rows arriving after their window closed are left out.
+
+    A stream's watermark only moves between batches, so rows that came too late are taken out
+    first, by the watermark that each met.  The stream then emits every window once.
+    """
+    root = location or run_folder(spark, "closed_window_counts")
+    arrived_in_time(_views(spark, data_dir)).write.mode("ignore").parquet(f"{root}/views")
+    views = spark.readStream.schema("event_ts timestamp").parquet(f"{root}/views")
+    counts = closed_window_counts_stream(timed(views, F.col("event_ts"), "10 minutes", end_marks(spark, f"{root}/end")), "at", "1 minute")
+    run_to_end(counts.writeStream.format("parquet").option("path", f"{root}/counts"), f"{root}/_checkpoint", f"{root}/end", batches=False)
+    return spark.read.schema(counts.schema).parquet(f"{root}/counts")
 
 
 WATERMARK_CTE = """

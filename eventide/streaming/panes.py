@@ -19,10 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from eventide.functions.time import duration_us
 
+#: Windows that share a state entry, and how often idle ones are looked at.
+WINDOWS_TOGETHER = 60
+CLEAN_MS = 60_000
+
 
 def delay_trigger_panes_stream(
     df: DataFrame,
@@ -107,3 +112,77 @@ def delay_trigger_panes_stream(
         step, out_schema, state_schema, "append",
         GroupStateTimeout.ProcessingTimeTimeout if timers else GroupStateTimeout.NoTimeout,
     )
+
+
+class _WindowPanes(StatefulProcessor):
+    """Discarding panes of the windows in one stretch of time.
+
+    For each window the state holds the next pane's index, the open pane's rows and when its first
+    row was processed (0: no pane is open).
+    """
+
+    SCHEMA = "window long, pane_index int, n long, since long"
+
+    def __init__(self, size_us: int, delay_ms: int, lateness_ms: int) -> None:
+        self.size_us, self.delay_ms, self.lateness_ms = size_us, delay_ms, lateness_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.windows = handle.getListState("windows", self.SCHEMA)
+
+    def _load(self) -> dict[int, list[int]]:
+        return {r[0]: list(r[1:]) for r in self.windows.get()} if self.windows.exists() else {}
+
+    def _accepts(self, window: int, timerValues) -> bool:
+        return timerValues.getCurrentWatermarkInMs() < (window + self.size_us) // 1000 + self.lateness_ms
+
+    def _store(self, windows: dict[int, list[int]], timerValues) -> None:
+        """Keep windows that have an open pane or may still get rows."""
+        kept = [(w, *v) for w, v in windows.items() if v[1] or self._accepts(w, timerValues)]
+        if kept:
+            self.windows.put(kept)
+            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + (self.delay_ms if any(k[2] for k in kept) else CLEAN_MS))
+        else:
+            self.windows.clear()
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        windows, now = self._load(), timerValues.getCurrentProcessingTimeInMs()
+        for frame in rows:
+            for window, n in frame["window"].value_counts().items():
+                if self._accepts(int(window), timerValues):
+                    pane = windows.setdefault(int(window), [0, 0, 0])
+                    pane[1:] = pane[1] + int(n), pane[2] or now
+        self._store(windows, timerValues)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        windows, now = self._load(), timerValues.getCurrentProcessingTimeInMs()
+        fired = []
+        for window, pane in windows.items():
+            if pane[1] and now >= pane[2] + self.delay_ms:
+                fired.append((window, pane[0], pane[1]))
+                pane[:] = pane[0] + 1, 0, 0
+        self._store(windows, timerValues)
+        if fired:
+            yield pd.DataFrame(fired, columns=["window", "pane_index", "n"]).astype({"pane_index": "int32"})
+
+    def close(self) -> None:
+        pass
+
+
+def live_window_panes(df: DataFrame, event_ts: str, size: str, delay: str, lateness: str) -> DataFrame:
+    """``window_start, window_end, pane_index, n``: row counts of event-time windows in panes that fire
+    ``delay`` by the clock after their first row was processed.
+
+    Each pane counts the rows since the window's last one.  Rows are dropped once the watermark, the
+    greatest event time of earlier batches, is ``lateness`` past their window's end; the window's
+    state goes then too.  Run it with ``run_until_idle``, or let it run on.
+    """
+    size_us = duration_us(size)
+    micros = F.unix_micros(event_ts)
+    rows = df.withWatermark(event_ts, "0 seconds").select(event_ts, (micros - F.pmod(micros, F.lit(size_us))).alias("window"))
+    rows = rows.withColumn("stretch", F.floor(F.col("window") / (size_us * WINDOWS_TOGETHER)))
+    processor = _WindowPanes(size_us, duration_us(delay) // 1000, duration_us(lateness) // 1000)
+    panes = rows.groupBy("stretch").transformWithStateInPandas(processor, "window long, pane_index int, n long", "append", "ProcessingTime")
+    return panes.select(
+        F.timestamp_micros("window").alias("window_start"), F.timestamp_micros(F.col("window") + F.lit(size_us)).alias("window_end"), "pane_index", "n")

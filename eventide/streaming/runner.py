@@ -7,6 +7,9 @@ same checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,3 +57,27 @@ def run_available(
         raise q.exception()
     return q
 
+
+def run_until_idle(writer: DataStreamWriter, checkpoint: str, idle_s: float, interval: str = "1 second") -> StreamingQuery:
+    """Run a query with processing-time timers until none can be pending, then stop it.
+
+    Such a query never ends by itself.  It is stopped once a batch has begun ``idle_s``, the longest
+    time that a timer is set for, after the last batch with input.
+    """
+    use_rocksdb_state(writer._df.sparkSession)
+    last = datetime.now(timezone.utc)
+    q = writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+    try:
+        while q.isActive:
+            for p in q.recentProgress:
+                began = datetime.fromisoformat(p["timestamp"])
+                if p["numInputRows"]:
+                    last = max(last, began)
+                elif began >= last + timedelta(seconds=idle_s):
+                    return q
+            time.sleep(0.2)
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return q

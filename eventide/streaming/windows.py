@@ -16,12 +16,13 @@ def assign_event_time(df: DataFrame, time: Column, name: str = "event_time", max
 
 
 def closed_window_counts_stream(
-    df: DataFrame, event_time: str, size: str, delay: str, keys: Sequence[str] = ()
+    df: DataFrame, event_time: str, size: str, delay: str | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Rows per tumbling window, emitted once in append mode when the watermark
     (greatest event time minus ``delay``) passes the window end; rows arriving
-    for a window already closed are dropped by Spark."""
-    w = df.withWatermark(event_time, delay).groupBy(F.window(event_time, size), *keys).agg(
+    for a window already closed are dropped by Spark.  Without ``delay``, ``df`` has a
+    watermark already."""
+    w = (df.withWatermark(event_time, delay) if delay else df).groupBy(F.window(event_time, size), *keys).agg(
         F.count(F.lit(1)).alias("n")
     )
     return w.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *keys, "n")

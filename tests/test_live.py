@@ -54,3 +54,26 @@ def test_restart_between_files(spark, odd):
     run_to_end(writer(), f"{root}/_checkpoint", f"{root}/end")
     found = spark.read.parquet(f"{root}/seen")
     assert 0 < early < assert_same(found, odd, live.SETTINGS_FIRST_SEEN_SQL)
+
+
+def test_live_panes_fire_by_the_clock(spark, odd):
+    import pandas as pd
+
+    folder, root = (tempfile.mkdtemp(prefix="eventide-panes-") for _ in range(2))
+    cut(folder, odd, "page_views", "arrival_ts", 3)
+    panes = live.windowed_count_panes_live(spark, folder, root, files_per_batch=1).toPandas()
+    assert (panes["message"] == "Count in window is " + panes["n"].astype(str)).all() and (panes["n"] > 0).all()
+    assert (panes["window_end"] - panes["window_start"] == pd.Timedelta("5s")).all()
+    by_window = panes.groupby("window_start")["pane_index"]
+    assert (by_window.max() == by_window.count() - 1).all() and by_window.nunique().eq(by_window.count()).all()
+
+    views = pq.read_table(f"{odd}/page_views.parquet", columns=["event_ts", "arrival_ts"]).to_pandas().dropna(subset=["event_ts"])
+    views["window"] = views["event_ts"].dt.floor("5s")
+    latest = views.groupby("arrival_ts")["event_ts"].max().cummax()
+    on_time = views[views["arrival_ts"].map(latest) < views["window"] + pd.Timedelta("6s")]
+    counted, most, least = panes.groupby("window_start")["n"].sum(), views.groupby("window").size(), on_time.groupby("window").size()
+    counted.index = counted.index.tz_localize(most.index.tz) if most.index.tz and not counted.index.tz else counted.index
+    assert (counted <= most.reindex(counted.index)).all()
+    assert (counted.reindex(least.index).fillna(0) >= least).all()
+    # Called again, the stream goes on from its checkpoint, where nothing is left to do.
+    assert live.windowed_count_panes_live(spark, folder, root, files_per_batch=1).count() == len(panes)
