@@ -13,92 +13,104 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from eventide.llm.shingles import Words, chunks
 from eventide.session import configure, read_table
 
-#: Words whose ids a Python worker remembers.
-CACHE_WORDS = 350_000
-#: Marks that are split off after a letter.
-TAIL_MARKS = ".,;:!?#$%&*"
-#: Texts encoded at a time, in characters.
-ENCODE_CHARS = 2_000_000
+#: Token ids that a Python worker remembers.
+CACHE_IDS = 8_000_000
+#: Marks that are split off after a letter of these.
+MARK, LETTER = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+MARK[list(b".,;:!?#$%&*")] = LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
 #: Windows that are filled together.
 GROUP_WINDOWS = 128
-#: One document in so many is left in small pieces that level the windows.
-FILLER_SHARE = 8
+#: One document in so many is left in small pieces that level the windows, and their least length.
+FILLER_SHARE, FILLER_TOKENS = 16, 16
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 
+class Parts(Words):
+    """The words of texts, with marks after a word's last letter as words of their own."""
+
+    def _hashes(self, code: np.ndarray) -> np.ndarray:
+        solid = np.maximum.accumulate(np.where(MARK[self.data], -1, np.arange(len(self.data))))[self.end - 1] if len(self.end) else self.end
+        cut = (solid >= self.start) & (solid < self.end - 1)
+        cut[cut] = LETTER[self.data[solid[cut]]]
+        self.start, self.end = (np.sort(np.append(x, solid[cut] + 1)) for x in (self.start, self.end))
+        self.first = np.searchsorted(self.start, self.text_start)
+        out = super()._hashes(code)
+        # Case tells special tokens from others.
+        for i in np.unique(np.searchsorted(self.end, np.flatnonzero(self.data == ord("<")), side="right")).tolist():
+            out[i] = int.from_bytes(blake2b(self.word(i), digest_size=8).digest())
+        return out
+
+    def word(self, i: int) -> bytes:
+        return self.data[self.start[i]:self.end[i]].tobytes()
+
+
 class WordTokenizer:
     """Token ids of whole texts, for a vocabulary that drops white space and ends each word
     with a suffix.
 
     No token crosses white space, nor the border between a letter and the marks after it, so
-    each distinct stem and tail is encoded once and its ids are remembered.
+    each distinct part is encoded once.  Its ids are remembered in a few arrays, by its hash.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         suffix = self.tokenizer.model.end_of_word_suffix
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, dtype=bool)
         self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.parts: dict[str, int] = {"": 0}
-        #: For each word, its stem and tail; for each of these parts, its slice of ``ids``.
-        self.stem_tail = np.empty((0, 2), np.int64)
+        self.known = np.empty(0, np.uint64)
+        self.start, self.length = np.empty(0, np.int32), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
-        self.start, self.length = np.zeros(1, np.int64), np.zeros(1, np.int64)
 
-    def _learn_parts(self, parts: list[str]) -> None:
-        plain = [p for p in parts if p.isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+    def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
+        """Remember the ids of ``parts``, given their hashes in ascending order."""
+        plain = np.array([p.isalpha() for p in parts], dtype=bool)
+        together = " ".join(p for p, x in zip(parts, plain) if x)
+        ids = np.array(self.tokenizer.encode_batch_fast([together], add_special_tokens=False)[0].ids, dtype=np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != len(plain):  # a letter that normalizes to more than letters
-            plain, ids, ends = [], ids[:0], ends[:0]
-        rest = sorted(set(parts) - set(plain)) if len(plain) < len(parts) else []
-        more = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        lengths = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in more], dtype=np.int64)])
-        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.length = np.concatenate([self.length, lengths])
+        if len(ends) != plain.sum():  # a letter that normalizes to more than letters
+            plain[:], ids, ends = False, ids[:0], ends[:0]
+        more = [e.ids for e in self.tokenizer.encode_batch_fast([p for p, x in zip(parts, plain) if not x], add_special_tokens=False)]
+        length = np.zeros(len(parts), np.int32)
+        length[plain], length[~plain] = np.diff(ends, prepend=0), [len(x) for x in more]
+        start = np.zeros(len(parts), np.int32)
+        for some in (plain, ~plain):
+            start[some] = np.cumsum(length[some]) - length[some]
+        start[~plain] += len(ids)
+        start += len(self.ids)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.start, self.length = (np.insert(old, at, new) for old, new in ((self.known, hashes), (self.start, start), (self.length, length)))
         self.ids = np.concatenate([self.ids, ids, np.array([i for x in more for i in x], dtype=np.uint32)])
-        self.parts.update(zip(plain + rest, range(len(self.parts), len(self.parts) + len(parts))))
-
-    def _learn(self, words: list[str]) -> None:
-        stems = [w.rstrip(TAIL_MARKS) for w in words]
-        stems = [s if s[-1:].isalpha() else w for s, w in zip(stems, words)]
-        tails = [w[len(s):] for s, w in zip(stems, words)]
-        stems = [s.lower() if s.isascii() else s for s in stems]
-        self._learn_parts([p for p in set(stems).union(tails) if p not in self.parts])
-        pairs = np.array([list(map(self.parts.__getitem__, stems)), list(map(self.parts.__getitem__, tails))], dtype=np.int64).T
-        self.words.update(zip(words, range(len(self.words), len(self.words) + len(words))))
-        self.stem_tail = np.concatenate([self.stem_tail, pairs.reshape(-1, 2)])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        if len(self.words) > CACHE_WORDS:
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and the place of each text's first id."""
+        if len(self.ids) > CACHE_IDS:
             self._forget()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn([w for w in set().union(*split) if w not in self.words])
-        out = []
-        for words in split:
-            parts = self.stem_tail[np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))].ravel()
-            length = self.length[parts]
-            ends = np.cumsum(length)
-            out.append(self.ids[np.arange(ends[-1]) + np.repeat(self.start[parts] - ends + length, length)])
-        return out
+        parts = Parts(texts, lower=True)
+        distinct, first, which = np.unique(parts.hash, return_index=True, return_inverse=True)
+        new = np.append(self.known, 0)[np.searchsorted(self.known, distinct)] != distinct
+        if new.any():
+            self._learn(distinct[new], [parts.word(i).decode() for i in first[new].tolist()])
+        at = np.searchsorted(self.known, distinct)[which]
+        length = self.length[at].astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(length)])
+        return self.ids[np.arange(ends[-1]) + np.repeat(self.start[at] - ends[:-1], length)], ends[parts.first]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -114,11 +126,11 @@ def tokenizer_at(path: str) -> WordTokenizer:
 
 def cut(doc_id: int | None, n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full windows, then the rest.  The rest of one
-    document in ``FILLER_SHARE`` is halved again and again, down to single tokens."""
+    document in ``FILLER_SHARE`` is halved again and again, down to ``FILLER_TOKENS``."""
     pieces = [(s, capacity) for s in range(0, n_tokens - capacity + 1, capacity)]
     start = len(pieces) * capacity
     if zlib.crc32(str(doc_id).encode()) % FILLER_SHARE == 0:
-        while n_tokens - start > 1:
+        while n_tokens - start >= 2 * FILLER_TOKENS:
             half = (n_tokens - start + 1) // 2
             pieces.append((start, half))
             start += half
@@ -130,17 +142,13 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_at(tokenizer_path)
-        for batch in batches:
-            texts, doc_ids, at = batch.column(1), batch.column(0).to_pylist(), 0
-            chars = np.cumsum(np.array(pa.compute.fill_null(pa.compute.utf8_length(texts), 0)))
-            while at < len(doc_ids):
-                to = max(at + 1, int(np.searchsorted(chars, (chars[at - 1] if at else 0) + ENCODE_CHARS)))
-                rows = []
-                for doc_id, ids in zip(doc_ids[at:to], tokenizer.encode([t or "" for t in texts.slice(at, to - at).to_pylist()])):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    rows += [(doc_id, s, n, zlib.crc32(ids[s:s + n]), len(ids)) for s, n in cut(doc_id, len(ids), capacity)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-                at = to
+        for batch in chunks(batches):
+            all_ids, first = tokenizer.encode(batch.column(1))
+            rows = []
+            for doc_id, low, high in zip(batch.column(0).to_pylist(), first.tolist(), first[1:].tolist()):
+                ids = np.append(all_ids[low:high], np.uint32(end_id)).astype("<u4")
+                rows += [(doc_id, s, n, zlib.crc32(ids[s:s + n]), len(ids)) for s, n in cut(doc_id, len(ids), capacity)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5, ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(encode, PIECES)
 
