@@ -5,7 +5,7 @@ equal windows meet.  Neighbouring windows with the same smallest gram travel as
 Each shard indexes its segments in a compressed full-text index and searches it backwards for
 every window; the range of matches tells the earliest document that has it.
 
-Windows that occur once needn't travel.  A bit map of fixed size, filled from the grams of all
+Windows that occur once needn't travel.  A bit map of fixed size, filled from the windows of all
 documents, keeps most of them back.  It only ever lets too many through.
 """
 
@@ -28,20 +28,21 @@ WINDOW, GRAM = 13, 5
 #: Windows that can share a smallest gram, and the words they span.
 SHARED = WINDOW - GRAM + 1
 SEGMENT = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("words", "<u4", WINDOW + SHARED - 1)])
-#: Size of the bit map of repeated grams, which every task holds.
+#: Size of the bit map of repeated windows, which every task holds.
 FILTER_BITS = 27
 NO_ID = -(1 << 63)
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
 class Windows:
-    """The windows of a batch: first word, text, and place and hash of the smallest gram."""
+    """The windows of a batch: first word, text, own hash, and place and hash of the smallest gram."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.words = Words(texts)
         count = np.maximum(np.diff(self.words.first) - WINDOW + 1, 0)
         self.text = np.repeat(np.arange(len(count)), count)
         self.at = np.arange(len(self.text)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.words.first[:-1], count)
+        self.hash = self.words.runs(WINDOW)[self.at]
         grams = self.words.runs(GRAM)
         self.gram, self.place = grams[self.at], self.at.copy()
         for k in range(1, SHARED):
@@ -51,29 +52,27 @@ class Windows:
             self.place[less] = self.at[less] + k
 
 
-def repeated_grams(docs: DataFrame, shards_log2: int) -> np.ndarray:
-    """The bit map of smallest grams that two documents have."""
+def repeated_windows(docs: DataFrame, shards_log2: int) -> np.ndarray:
+    """The bit map of windows that two documents have."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             w = Windows(chunk.column(1))
-            new = np.ones(len(w.at), dtype=bool)
-            new[1:] = w.place[1:] != w.place[:-1]
-            gram, text = w.gram[new], w.text[new]
-            order = np.lexsort((text, gram))
-            gram, text = gram[order], text[order]
-            # A gram is sent once, and once more if another text of the chunk has it too.
-            first = np.concatenate([[True], gram[1:] != gram[:-1]])[:len(gram)]
+            order = np.argsort(w.hash, kind="stable")
+            code, text = w.hash[order], w.text[order]
+            # A window is sent once, and once more if another text of the chunk has it too.
+            first = np.concatenate([[True], code[1:] != code[:-1]])[:len(code)]
             second = ~first & (text != np.concatenate([text[:1], text[:-1]]))
-            codes = (gram[first | second] >> np.uint64(32)).astype(np.uint32)
-            shard, codes = split(codes, codes >> np.uint32(32 - shards_log2), 1 << shards_log2)
+            code = code[first | second]
+            # The shard stands for the first bits of a code, so 32 more are enough.
+            shard, codes = split((code << np.uint64(shards_log2) >> np.uint64(32)).astype(np.uint32), code >> np.uint64(64 - shards_log2), 1 << shards_log2)
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(codes, pa.binary())], ["shard", "codes"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """This shard's part of the bit map."""
         code, n = np.unique(np.frombuffer(b"".join(rows["codes"]), np.uint32), return_counts=True)
         bits = np.zeros(1 << (FILTER_BITS - shards_log2), dtype=bool)
-        bits[(code[n > 1] >> np.uint32(32 - FILTER_BITS)) & np.uint32(len(bits) - 1)] = True
+        bits[code[n > 1] >> np.uint32(32 + shards_log2 - FILTER_BITS)] = True
         return pd.DataFrame({"shard": rows["shard"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     out = np.zeros((1 << shards_log2, (1 << (FILTER_BITS - shards_log2)) // 8), np.uint8)
@@ -91,11 +90,11 @@ def split(values: np.ndarray, shard: np.ndarray, shards: int) -> tuple[list[int]
 
 
 def segments(w: Windows, ids: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Segments of the windows whose smallest gram is in the bit map, and that gram."""
-    bit = w.gram >> np.uint64(64 - FILTER_BITS)
+    """Segments of the windows that are in the bit map, and the smallest gram of each."""
+    bit = w.hash >> np.uint64(64 - FILTER_BITS)
     keep = (repeated[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
     at, place, text, gram = w.at[keep], w.place[keep], w.text[keep], w.gram[keep]
-    start = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])])[:len(at)])
+    start = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1)])[:len(at)])
     out = np.zeros(len(start), SEGMENT)
     out["doc"], out["start"] = ids[text[start]], at[start] - w.words.first[text[start]]
     out["windows"] = np.diff(start, append=len(at))
@@ -176,7 +175,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shards_log2 = max(4, (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
     shards_log2 = min(shards_log2, FILTER_BITS - 3)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).withColumn("order", F.coalesce("doc_id", F.lit(NO_ID)))
-    repeated = repeated_grams(docs, shards_log2)
+    repeated = repeated_windows(docs, shards_log2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
