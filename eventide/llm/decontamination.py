@@ -77,6 +77,15 @@ def _placed(df: DataFrame, key: str, text: Column, short: list[int], place: str)
                                               F.col("code").bitwiseAND((1 << PLACE_BITS) - 1).cast("int").alias(place))
 
 
+def _item_fingerprints(items: DataFrame, short: list[int]) -> DataFrame:
+    """As ``_placed``, but an item shorter than a window has only the run of all its words."""
+    out = _placed(items.where(F.size("words") >= WINDOW), "key", F.col("item_text"), [], "item_place")
+    for n in short:
+        code = bind(folded_words(F.col("item_text")), lambda w: _gram(w, F.lit(0), n))
+        out = out.union(items.where(F.size("words") == n).select("key", F.shiftright(code, PLACE_BITS), F.lit(0)))
+    return out
+
+
 def _starts(w: Column, hit: Column) -> Column:
     """Places in the document where a whole window of the item stands, along one alignment."""
     item, shift = hit["words"], hit["shift"]
@@ -98,7 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     short = sorted(r[0] for r in items.where(F.size("words") < WINDOW).select(F.size("words")).distinct().collect())
     wanted = items.withColumn("key", F.struct("item", "words"))
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
-    wanted = materialize(_placed(wanted, "key", F.col("item_text"), short, "item_place"), "benchmark_fingerprints")
+    wanted = materialize(_item_fingerprints(wanted, short), "benchmark_fingerprints")
     found = _placed(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), "key", F.col("text"), short, "place")
     hits = found.withColumnRenamed("key", "doc_key").join(wanted, "hash").groupBy("doc_key").agg(F.collect_set(F.struct(
         F.col("key.item").alias("item"), F.col("key.words").alias("words"), (F.col("place") - F.col("item_place")).alias("shift"))).alias("_hits"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from eventide.llm import boosting
 from eventide.session import configure, read_table
 
-TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>)""", re.S)
-INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>)""", re.S)
+OPEN_COMMENT = re.compile(r"<!--.*\Z()()()", re.S)
+INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br "
+                   "math mi mn mo ms mrow mspace mtext msqrt mroot mfrac mstyle mpadded mphantom msub msup msubsup munder mover munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't text of the page.
-OPAQUE = frozenset("script style noscript template title textarea iframe svg math object select canvas audio video".split())
+OPAQUE = frozenset("script style noscript template title textarea iframe svg annotation annotation-xml object select canvas audio video".split())
 #: Open elements that a new one of these closes.
 CLOSES = {t: frozenset({"p"}) for t in "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()} | {
     "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}),
@@ -72,6 +75,7 @@ def _plain(parts: list[str]) -> str:
 def parse(source: str) -> Page:
     """Read a page leniently: missing, stray and crossed end tags are allowed."""
     page, node, stack, links, at, parts = Page(), 0, [0], 0, 0, []
+    n_open, last = Counter(), source.rfind(">")
 
     def end_block() -> None:
         if parts and (text := _plain(parts)):
@@ -79,7 +83,11 @@ def parse(source: str) -> Page:
             page.text.append(text)
         parts.clear()
 
-    m = TAG.search(source)
+    def close(depth: int) -> None:
+        n_open.subtract(page.tag[i] for i in stack[depth:])
+        del stack[depth:]
+
+    m = TAG.search(source) if last >= 0 else OPEN_COMMENT.search(source)
     while m:
         if m.start() > at:
             parts.append(piece := source[at:m.start()])
@@ -97,16 +105,18 @@ def parse(source: str) -> Page:
                 parts.append(" ")
         elif name and m[1]:
             end_block()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == name), 0)
-            del stack[depth or len(stack):]
+            if n_open[name] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if page.tag[stack[i]] == name))
             links = 0
         elif name:
             end_block()
             closes = CLOSES.get(name, ())
             for i in range(len(stack) - 1, 0, -1):
+                if not any(n_open[c] > 0 for c in closes):
+                    break
                 open_tag = page.tag[stack[i]]
                 if open_tag in closes:
-                    del stack[i:]
+                    close(i)
                 elif open_tag in SCOPE:
                     break
             links = 0
@@ -117,7 +127,9 @@ def parse(source: str) -> Page:
             page.link_chars.append(0)
             if name not in VOID:
                 stack.append(node)
-        m = TAG.search(source, at)
+                n_open[name] += 1
+        # Without another ">" there is no tag left, only an unclosed comment.
+        m = TAG.search(source, at) if at <= last else OPEN_COMMENT.search(source, at)
     parts.append(source[at:])
     end_block()
     return page
@@ -249,7 +261,7 @@ def fit(pages: DataFrame, max_pages: int = 200, html_col: str = "html") -> boost
     """A judge for ``pages``, with text blocks from about ``max_pages`` of them at most."""
     n = pages.count()
     draw = F.pmod(F.xxhash64(html_col, F.lit(4)), F.lit(1_000_003)) / 1_000_003
-    sample = pages.where(F.col(html_col).isNotNull() & (draw < max_pages / max(1, n))).select(html_col)
+    sample = pages.where(F.col(html_col).isNotNull() & (draw < max_pages / max(1, n))).select(html_col).distinct()
     return train(sorted(r[0] for r in sample.collect()))
 
 

@@ -4,9 +4,8 @@ A size-weighted sample of keys gives quantile boundaries, which cut the key spac
 into many more ranges than shards.  Ranges that turn out overfull are subdivided.
 The exact bytes of each range then decide which shard takes it, largest first.
 
-Keys start with a hash of the text, so equal texts lie side by side and stay together
-where their range holds them all; they end with a hash of the id, so that even a text
-that a third of the rows share can be cut.
+Keys start with a hash of the text, and boundaries lie between texts, so equal texts share
+a shard.  Only a text that overfills a range alone is cut: its keys end with a hash of the id.
 """
 
 from __future__ import annotations
@@ -69,17 +68,37 @@ def sampled_bounds(rows: DataFrame, total: int, n_ranges: int, sample: int) -> l
     drawn = drawn.sort_values("key")
     share = drawn["weight"].cumsum().to_numpy() / max(1.0, drawn["weight"].sum())
     at = np.searchsorted(share, np.arange(1, n_ranges) / n_ranges)
-    keys = drawn["key"].to_numpy(np.int64)
+    keys = before_text(drawn["key"].to_numpy(np.int64))
     return sorted({int(keys[i]) for i in at if i < len(keys)})
 
 
+def before_text(key):
+    """The smallest key of the same text."""
+    return key >> ID_BITS << ID_BITS
+
+
+def text_cuts(rows: DataFrame, most: float) -> list[int]:
+    """Boundaries around each text of over ``most`` bytes, and at even distances within it.
+
+    The sizes of all texts leave room for total / ``most`` of them at most.
+    """
+    text = F.shiftright("key", ID_BITS)
+    large = rows.groupBy(text.alias("text")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).where((F.col("size") > most) & (F.col("n") > 1)).collect()
+    cuts = set()
+    for r in large:
+        parts = int(r["size"] // most) + 1
+        cuts.update((r["text"] << ID_BITS) + (i << ID_BITS) // parts for i in range(parts + 1))
+    return sorted(c for c in cuts if c < 1 << 63)
+
+
 def subdivided(bounds: list[int], size: dict[int, int], most: float) -> list[int]:
-    """``bounds`` with further cuts, at even distances, in each range of over ``most`` bytes."""
+    """``bounds`` with further cuts, at even distances between texts, in each range of over ``most`` bytes."""
     edges, out = [-(1 << 63), *bounds, 1 << 63], set(bounds)
     for r, n in size.items():
         if n > most:
             parts = min(int(n // most) + 1, edges[r + 1] - edges[r])
-            out.update(edges[r] + (edges[r + 1] - edges[r]) * i // parts for i in range(1, parts))
+            cuts = {before_text(edges[r] + (edges[r + 1] - edges[r]) * i // parts) for i in range(1, parts)}
+            out.update(c for c in cuts if c > edges[r])
     return sorted(out)
 
 
@@ -89,11 +108,11 @@ def plan_ranges(rows: DataFrame, shards: int, ranges_per_shard: int = 32, sample
     ``sample`` only places the first boundaries; the sizes that decide cover every row.
     """
     total = rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    bounds = sampled_bounds(rows, total, shards * ranges_per_shard, sample)
     most = 1.5 * total / (shards * ranges_per_shard)
+    bounds = sorted({*sampled_bounds(rows, total, shards * ranges_per_shard, sample), *text_cuts(rows, most)})
     for i in range(rounds + 1):
         held = {r.range: r for r in rows.groupBy(range_of(F.col("key"), bounds).alias("range")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-        # A range of one row can't be cut; ranges of a hot text are cut towards its copies.
+        # A range of one row can't be cut.
         more = subdivided(bounds, {r: x["size"] for r, x in held.items() if x["n"] > 1}, most)
         if more == bounds or i == rounds:
             break
