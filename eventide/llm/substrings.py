@@ -30,6 +30,8 @@ SHARED = WINDOW - GRAM + 1
 SEGMENT = np.dtype([("doc", "<i8"), ("start", "<i4"), ("windows", "<i4"), ("words", "<u4", WINDOW + SHARED - 1)])
 #: Size of the bit map of repeated windows, which every task holds.
 FILTER_BITS = 27
+#: Windows that one index is to hold.
+INDEX_WINDOWS = 50_000
 NO_ID = -(1 << 63)
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
@@ -52,8 +54,8 @@ class Windows:
             self.place[less] = self.at[less] + k
 
 
-def repeated_windows(docs: DataFrame, shards_log2: int) -> np.ndarray:
-    """The bit map of windows that two documents have."""
+def repeated_windows(docs: DataFrame, shards_log2: int) -> tuple[np.ndarray, int]:
+    """The bit map of windows that two documents have, and about how many windows it lets through."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -73,12 +75,15 @@ def repeated_windows(docs: DataFrame, shards_log2: int) -> np.ndarray:
         code, n = np.unique(np.frombuffer(b"".join(rows["codes"]), np.uint32), return_counts=True)
         bits = np.zeros(1 << (FILTER_BITS - shards_log2), dtype=bool)
         bits[code[n > 1] >> np.uint32(32 + shards_log2 - FILTER_BITS)] = True
-        return pd.DataFrame({"shard": rows["shard"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        passed = int(n[n > 1].sum() + (n == 1).sum() * bits.mean())
+        return pd.DataFrame({"shard": rows["shard"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()], "passed": [passed]})
 
     out = np.zeros((1 << shards_log2, (1 << (FILTER_BITS - shards_log2)) // 8), np.uint8)
-    for r in docs.mapInArrow(post, "shard int, codes binary").groupBy("shard").applyInPandas(count, "shard int, bits binary").toLocalIterator():
+    total = 0
+    for r in docs.mapInArrow(post, "shard int, codes binary").groupBy("shard").applyInPandas(count, "shard int, bits binary, passed long").toLocalIterator():
         out[r["shard"]] = np.frombuffer(r["bits"], np.uint8)
-    return out.ravel()
+        total += r["passed"]
+    return out.ravel(), total
 
 
 def split(values: np.ndarray, shard: np.ndarray, shards: int) -> tuple[list[int], list[bytes]]:
@@ -175,12 +180,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shards_log2 = max(4, (2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length())
     shards_log2 = min(shards_log2, FILTER_BITS - 3)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).withColumn("order", F.coalesce("doc_id", F.lit(NO_ID)))
-    repeated = repeated_windows(docs, shards_log2)
+    repeated, passed = repeated_windows(docs, shards_log2)
+    # Small indexes fit a processor's cache; their number follows the data.
+    indexes = 1 << max(4, (passed // INDEX_WINDOWS).bit_length())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             found, gram = segments(Windows(chunk.column(1)), np.array(chunk.column(2)), repeated)
-            shard, parts = split(found, gram % np.uint64(1 << shards_log2), 1 << shards_log2)
+            shard, parts = split(found, gram % np.uint64(indexes), indexes)
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), pa.array(parts, pa.binary())], ["shard", "segments"])
 
     late = docs.mapInArrow(cut, "shard int, segments binary").groupBy("shard").applyInPandas(_search, "order long, starts binary")
