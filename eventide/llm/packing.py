@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from eventide.llm.shingles import Words, chunks
 from eventide.session import configure, read_table
 
-#: Token ids that a Python worker remembers.
+#: Token ids that a task remembers.
 CACHE_IDS = 8_000_000
 #: Marks that are split off after a letter of these.
 MARK, LETTER = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
@@ -113,17 +113,6 @@ class WordTokenizer:
         return self.ids[np.arange(ends[-1]) + np.repeat(self.start[at] - ends[:-1], length)], ends[parts.first]
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def tokenizer_at(path: str) -> WordTokenizer:
-    """This worker's tokenizer for the vocabulary file ``path``."""
-    if path not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def cut(doc_id: int | None, n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full windows, then the rest.  The rest of one
     document in ``FILLER_SHARE`` is halved again and again, down to ``FILLER_TOKENS``."""
@@ -141,7 +130,9 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
     """A row for each piece of each document, without its ids but with their checksum."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_at(tokenizer_path)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        # Each task has its own, so that an idle Python worker keeps no words.
+        tokenizer = WordTokenizer(tokenizer_path)
         for batch in chunks(batches):
             all_ids, first = tokenizer.encode(batch.column(1))
             rows = []
