@@ -27,9 +27,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Of repeated rows, one stays.  A row without an id stays unless its group has an id.
     """
-    groups = similarity.similar_groups(docs)
-    kept = materialize(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct(), "kept_ids")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = similarity.similar_groups(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("rows"), F.max(first).alias("kept"))
+    kept = materialize(ids.where("kept").select("_id", "rows"), "kept_ids")
+    rows_of = lambda some: docs.join(kept.where(some), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+    # Only ids that several rows have need their texts compared.
+    return rows_of("rows = 1").union(rows_of("rows > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
