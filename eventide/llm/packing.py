@@ -28,6 +28,10 @@ from eventide.session import configure, read_table
 
 #: Token ids that a task remembers.
 CACHE_IDS = 8_000_000
+#: Text that is encoded at a time.
+ENCODE_BYTES = 1_000_000
+#: Parts that are encoded at a time; the tokenizer takes about a kilobyte for each.
+LEARN_PARTS = 5_000
 #: Marks that are split off after a letter of these.
 MARK, LETTER = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 MARK[list(b".,;:!?#$%&*")] = LETTER[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
@@ -43,7 +47,7 @@ class Parts(Words):
     """The words of texts, with marks after a word's last letter as words of their own."""
 
     def _hashes(self, code: np.ndarray) -> np.ndarray:
-        solid = np.maximum.accumulate(np.where(MARK[self.data], -1, np.arange(len(self.data))))[self.end - 1] if len(self.end) else self.end
+        solid = np.maximum.accumulate(np.where(MARK[self.data], np.int32(-1), np.arange(len(self.data), dtype=np.int32)))[self.end - 1] if len(self.end) else self.end
         cut = (solid >= self.start) & (solid < self.end - 1)
         cut[cut] = LETTER[self.data[solid[cut]]]
         self.start, self.end = (np.sort(np.append(x, solid[cut] + 1)) for x in (self.start, self.end))
@@ -78,25 +82,31 @@ class WordTokenizer:
         self.start, self.length = np.empty(0, np.int32), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
 
+    def _ids_of(self, parts: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``parts`` and the number of each; ``plain`` ones have letters alone."""
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, dtype=np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(parts):  # else a letter normalizes to more than letters
+                return ids, np.diff(ends, prepend=0)
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.array([i for x in each for i in x], dtype=np.uint32), np.array([len(x) for x in each])
+
     def _learn(self, hashes: np.ndarray, parts: list[str]) -> None:
         """Remember the ids of ``parts``, given their hashes in ascending order."""
         plain = np.array([p.isalpha() for p in parts], dtype=bool)
-        together = " ".join(p for p, x in zip(parts, plain) if x)
-        ids = np.array(self.tokenizer.encode_batch_fast([together], add_special_tokens=False)[0].ids, dtype=np.uint32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) != plain.sum():  # a letter that normalizes to more than letters
-            plain[:], ids, ends = False, ids[:0], ends[:0]
-        more = [e.ids for e in self.tokenizer.encode_batch_fast([p for p, x in zip(parts, plain) if not x], add_special_tokens=False)]
-        length = np.zeros(len(parts), np.int32)
-        length[plain], length[~plain] = np.diff(ends, prepend=0), [len(x) for x in more]
+        order = np.argsort(~plain, kind="stable")
+        ids, length = [], np.zeros(len(parts), np.int32)
+        for some in (order[:plain.sum()], order[plain.sum():]):
+            for low in range(0, len(some), LEARN_PARTS):
+                batch = some[low:low + LEARN_PARTS]
+                new, length[batch] = self._ids_of([parts[i] for i in batch.tolist()], bool(plain[batch[0]]))
+                ids.append(new)
         start = np.zeros(len(parts), np.int32)
-        for some in (plain, ~plain):
-            start[some] = np.cumsum(length[some]) - length[some]
-        start[~plain] += len(ids)
-        start += len(self.ids)
+        start[order] = len(self.ids) + np.cumsum(length[order]) - length[order]
         at = np.searchsorted(self.known, hashes)
         self.known, self.start, self.length = (np.insert(old, at, new) for old, new in ((self.known, hashes), (self.start, start), (self.length, length)))
-        self.ids = np.concatenate([self.ids, ids, np.array([i for x in more for i in x], dtype=np.uint32)])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the place of each text's first id."""
@@ -133,7 +143,7 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         # Each task has its own, so that an idle Python worker keeps no words.
         tokenizer = WordTokenizer(tokenizer_path)
-        for batch in chunks(batches):
+        for batch in chunks(batches, ENCODE_BYTES):
             all_ids, first = tokenizer.encode(batch.column(1))
             rows = []
             for doc_id, low, high in zip(batch.column(0).to_pylist(), first.tolist(), first[1:].tolist()):

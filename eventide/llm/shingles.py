@@ -37,11 +37,11 @@ def powers(factor: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, factor, np.uint64)]))
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices with about ``CHUNK_BYTES`` of text, which is column 1."""
+def chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``size`` bytes of text, which is column 1."""
     for batch in batches:
         ends = np.cumsum(np.array(pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0), dtype=np.int64))
-        cuts = np.searchsorted(ends, np.arange(CHUNK_BYTES, int(ends[-1]) if len(ends) else 0, CHUNK_BYTES)) + 1
+        cuts = np.searchsorted(ends, np.arange(size, int(ends[-1]) if len(ends) else 0, size)) + 1
         edges = sorted({0, *cuts.tolist(), len(ends)})
         yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]))
 
