@@ -59,8 +59,3 @@ def word_total(lines: DataFrame, line: str = "line", name: str = "words") -> Dat
     is ever exploded per word.
     """
     return lines.agg(F.coalesce(F.sum(word_count(line)), F.lit(0)).cast("long").alias(name))
-
-
-def custom_combine(df: DataFrame, *aggregates: Column, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Apply a pluggable combine function given as aggregate columns, per key or globally."""
-    return df.groupBy(*keys).agg(*aggregates)
