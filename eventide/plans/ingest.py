@@ -129,27 +129,29 @@ FROM page_views
 """
 
 
-def settings_enrichment_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Join the page-view stream to the settings table as it stands when each
-    batch of views is processed.
-
-    The change stream keeps the stored table current (``merge_latest``); every
-    view batch re-reads the newest committed table version, so views see the
-    changes merged so far rather than a snapshot fixed at query start.
+def settings_enrichment_stream(
+    spark: SparkSession, data_dir: str, location: str | None = None, files_per_batch: int | None = None,
+) -> DataFrame:
+    """Join page views to the settings table as it stands when they are processed, while changes keep arriving.
+
+    One query reads both streams.  Each batch first merges its changes into the stored table, then
+    looks its views up in the version just written, so later changes never reach them.  A batch that
+    is run again writes the same version and the same views.
     """
     root = location or run_folder(spark, "settings_enrichment_stream")
-    changes = stream_table(spark, data_dir, "setting_changes", schema=CHANGE_SCHEMA)
-    run_available(settings_upsert_writer(changes, f"{root}/table"), f"{root}/_checkpoint_changes")
-    views = stream_table(spark, data_dir, "page_views").select("view_id", "src_partition", "src_offset", "member_key")
+    changes = stream_table(spark, data_dir, "setting_changes", CHANGE_SCHEMA, files_per_batch)
+    views = stream_table(spark, data_dir, "page_views", max_files_per_trigger=files_per_batch)
+    both = changes.select(F.struct(*SETTINGS_TABLE_COLUMNS).alias("change")).unionByName(
+        views.select(F.struct("view_id", "src_partition", "src_offset", "member_key").alias("view")), allowMissingColumns=True)
+    merge = merge_latest(f"{root}/table", ["member_id"], CHANGE_ORDER, SETTINGS_TABLE_COLUMNS,
+                         prepare=lambda b: b.where("change IS NOT NULL").select("change.*"))
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        table = read_latest_version(s, f"{root}/table").where(F.col("op") != "DELETE").select(
-            F.col("member_id").cast("string").alias("member_key"), "name"
-        )
-        lookup(batch, table, "member_key", "member_key", ["name"]).write.mode("overwrite").parquet(
-            f"{root}/enriched/batch={batch_id}"
-        )
-
-    run_available(views.writeStream.foreachBatch(enrich), f"{root}/_checkpoint_views")
+        merge(batch, batch_id)
+        table = batch.sparkSession.read.parquet(f"{root}/table/v={batch_id}").where(F.col("op") != "DELETE").select(
+            F.col("member_id").cast("string").alias("member_key"), "name")
+        found = lookup(batch.where("view IS NOT NULL").select("view.*"), table, "member_key", "member_key", ["name"])
+        found.write.mode("overwrite").parquet(f"{root}/enriched/batch={batch_id}")
+
+    run_available(both.writeStream.foreachBatch(enrich), f"{root}/_checkpoint", final_empty_batch=False)
     return spark.read.parquet(f"{root}/enriched").drop("batch")
