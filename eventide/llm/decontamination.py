@@ -111,8 +111,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = _placed(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), "key", F.col("text"), short, "place")
     hits = found.withColumnRenamed("key", "doc_key").join(wanted, "hash").groupBy("doc_key").agg(F.collect_set(F.struct(
         F.col("key.item").alias("item"), F.col("key.words").alias("words"), (F.col("place") - F.col("item_place")).alias("shift"))).alias("_hits"))
-    # Written first as well: few documents have hits, and the texts of all need not be shuffled to meet them.
-    hits = materialize(hits, "benchmark_hits")
 
     def extended(w: Column) -> Column:
         return F.filter(F.transform("_hits", lambda h: F.struct(h["item"].alias("item"), _starts(w, h).alias("starts"), F.least(F.lit(WINDOW), F.size(h["words"])).alias("size"))),
