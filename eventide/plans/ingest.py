@@ -106,7 +106,7 @@ def keyed_log_sink(spark: SparkSession, data_dir: str, partitions: int = 16, loc
     )
     writer = msgs.writeStream.format("parquet").option("path", f"{root}/log").partitionBy("partition")
     run_available(writer, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/log").select("msg_key", "msg_value")
+    return spark.read.schema(msgs.schema).parquet(f"{root}/log").select("msg_key", "msg_value")
 
 
 def views_landed_by_day(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -116,7 +116,7 @@ def views_landed_by_day(spark: SparkSession, data_dir: str, location: str | None
     root = location or run_folder(spark, "views_landed_by_day")
     views = read_table(spark, data_dir, "page_views").withColumn("event_date", F.to_date("event_ts"))
     write_parquet(views, root, partition_by=["event_date"])
-    back = spark.read.parquet(root)
+    back = spark.read.schema(views.schema).parquet(root)
     return back.select(
         "view_id", "member_key", "event_ts", "arrival_ts", "src_partition", "src_offset",
         F.col("event_date").cast("date").alias("event_date"),

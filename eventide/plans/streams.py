@@ -59,7 +59,7 @@ def three_input_two_joins(spark: SparkSession, data_dir: str, partitions: int =
          .parquet(f"{root}/outputs/batch={batch_id}"))
 
     run_available(pairs.writeStream.foreachBatch(write), f"{root}/_checkpoint", final_empty_batch=False)
-    out = spark.read.parquet(f"{root}/outputs")
+    out = spark.read.schema(pairs.schema).parquet(f"{root}/outputs")
     return out.select("output", "key", "left_value", "left_ts", "right_value", "right_ts")
 
 

@@ -194,7 +194,7 @@ def message_hash_relay(spark: SparkSession, data_dir: str, partitions: int = 16,
     )
     writer = relayed.writeStream.format("parquet").option("path", f"{root}/output").partitionBy("bucket")
     run_available(writer, f"{root}/_checkpoint")
-    back = spark.read.parquet(f"{root}/output")
+    back = spark.read.schema(relayed.schema).parquet(f"{root}/output")
     return back.select("src_partition", "src_offset", F.col("bucket").cast("string").alias("bucket"), "value")
 
 
