@@ -16,8 +16,9 @@ from eventide.plans.settings import CHANGE_ORDER
 from eventide.session import configure, read_table, run_folder, write_parquet
 from eventide.sources.codecs import json_text, utf8_bytes
 from eventide.sources.logs import stream_table
+from eventide.streaming.latest import merge_latest, read_latest_version
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import fan_out, keyed_messages, merge_latest, read_latest_version
+from eventide.streaming.sinks import fan_out, keyed_messages
 
 # Declared schema of the settings change stream.
 CHANGE_SCHEMA = "seq BIGINT, member_id BIGINT, name STRING, locale STRING, op STRING, last_modified BIGINT"
@@ -148,7 +149,7 @@ def settings_enrichment_stream(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         merge(batch, batch_id)
-        table = batch.sparkSession.read.parquet(f"{root}/table/v={batch_id}").where(F.col("op") != "DELETE").select(
+        table = read_latest_version(batch.sparkSession, f"{root}/table", batch_id).where(F.col("op") != "DELETE").select(
             F.col("member_id").cast("string").alias("member_key"), "name")
         found = lookup(batch.where("view IS NOT NULL").select("view.*"), table, "member_key", "member_key", ["name"])
         found.write.mode("overwrite").parquet(f"{root}/enriched/batch={batch_id}")

@@ -14,8 +14,9 @@ from eventide.plans.settings import name_as_of
 from eventide.session import configure, read_table, run_folder
 from eventide.sources.codecs import is_utf8, json_record, record_ok, utf8_text
 from eventide.sources.logs import stream_table
+from eventide.streaming.latest import merge_latest, read_latest_version
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import fan_out, merge_latest, read_latest_version
+from eventide.streaming.sinks import fan_out
 
 TEXT_TOPIC = "load-test-strings"
 VIEW_TOPIC = "page-view-events"

@@ -3,8 +3,6 @@
 * ``keyed_messages`` / ``write_keyed_log``: messages with a computed key and
   value written to a partitioned output, equal keys to one partition.
 * ``fan_out``: one input feeding several outputs, read once per batch.
-* ``merge_latest``: keep a stored latest-value table up to date batch by batch;
-  replaying a batch leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -14,8 +12,6 @@ from typing import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.ordering import last_by
-
 
 def output_partition(key: Column, partitions: int, spread: Column) -> Column:
     """Output partition of a message: a hash of its key, or of ``spread`` when the
@@ -71,46 +67,3 @@ def fan_out(outputs: Mapping[str, tuple[Column, Callable[[DataFrame], DataFrame]
             batch.unpersist()
 
     return write
-
-
-def merge_latest(
-    table_path: str,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    columns: Sequence[str],
-    deleted: Column | None = None,
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
-):
-    """A ``foreachBatch`` function merging each batch into a stored latest-value table.
-
-    The table keeps every key's winning change, deletes included (as tombstones),
-    so a late older change can never revive a deleted key; readers filter the
-    tombstones with ``deleted``.  Version ``n`` of the table is written to
-    ``table_path/v=<n>`` from version ``n-1`` plus batch ``n``; a replayed batch
-    rewrites the same version from the same inputs, so the result is unchanged.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = prepare(batch) if prepare else batch
-        b = b.select(*columns)
-        current = b
-        if batch_id > 0:
-            # After the first batch the previous version must exist; without it the merge fails.
-            prev = spark.read.parquet(f"{table_path}/v={batch_id - 1}")
-            current = prev.select(*columns).unionByName(b)
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & F.col(k).isNotNull()
-        merged = last_by(current.where(cond), keys, order)
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
-
-    return merge
-
-
-def read_latest_version(spark, table_path: str) -> DataFrame:
-    """The newest version written by ``merge_latest`` (versions appear only when
-    their write job commits, so a half-written version is never read)."""
-    versions = spark.read.parquet(table_path)
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.process import PassThroughTask, process_rows
 from eventide.plans import ingest, streams, topics
-from eventide.streaming.sinks import merge_latest
+from eventide.streaming.latest import merge_latest
 
 
 def bag(df):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventide.plans.ingest import CHANGE_SCHEMA, settings_upsert_writer
 from eventide.plans.settings import latest_settings
 from eventide.streaming.runner import run_available
-from eventide.streaming.sinks import read_latest_version
+from eventide.streaming.latest import read_latest_version
 
 
 def _table(spark, path):
