@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import bucket_start
 from eventide.operators.tables import lookup, remote_lookup
 from eventide.plans.page_views import first_deliveries
-from eventide.session import configure, read_table, run_folder, table_path, write_parquet
+from eventide.session import configure, materialize, read_table, run_folder, table_path, write_parquet
 from eventide.sources.keyed_store import ParquetStore
-from eventide.sources.remote import read_remote_table
+from eventide.sources.remote import ParquetTable, RemoteTable, read_filtered, read_remote_table
+from eventide.streaming.latest import merge_latest, newest_version
 
 
 def remote_profile_snapshot(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -82,3 +85,39 @@ SELECT c.member_id, p.member_id IS NOT NULL AS found, p.display_name, p.headline
 FROM (SELECT DISTINCT member_id FROM setting_changes WHERE member_id IS NOT NULL) c
 LEFT JOIN profiles p ON p.member_id = c.member_id
 """
+
+
+#: When the local copy of the profiles was last made.
+LAST_COPY = datetime(2026, 3, 2, tzinfo=timezone.utc)
+
+
+def changed_since(spark: SparkSession, remote: RemoteTable, since: datetime) -> DataFrame:
+    """The profiles created or updated at or after ``since``; the remote table sends no others.
+
+    A table takes only conditions that all hold, so "created or updated" is asked as three
+    questions that no row answers twice.
+    """
+    created = ("created_at", ">=", since)
+    updated = read_filtered(spark, remote, [("updated_at", ">=", since)])
+    only_created = read_filtered(spark, remote, [created, ("updated_at", "<", since)])
+    return updated.unionAll(only_created).unionAll(read_filtered(spark, remote, [created, ("updated_at", "is null", None)]))
+
+
+def profile_copy_refresh(spark: SparkSession, data_dir: str, since: datetime = LAST_COPY, location: str | None = None) -> DataFrame:
+    """Fetch the profiles that changed since the last copy and merge them into the local copy.
+
+    The copy is a latest-value table under ``location``, begun by the first call.  Returns the fetched rows.
+    """
+    configure(spark)
+    schema = read_table(spark, data_dir, "profiles").schema
+    fetched = materialize(changed_since(spark, ParquetTable(table_path(data_dir, "profiles"), schema), since), "profile_copy_refresh")
+    copy = f"{location or run_folder(spark, 'profile_copy')}/table"
+    last = newest_version(spark, copy)
+    changed = F.greatest("created_at", "updated_at")
+    merge_latest(copy, ["member_id"], [changed], schema.names)(fetched, 0 if last is None else last + 1)
+    return fetched
+
+
+PROFILE_COPY_REFRESH_SQL = """
+SELECT * FROM profiles WHERE greatest(created_at, coalesce(updated_at, created_at)) >= TIMESTAMP '2026-03-02 00:00:00'
+"""
