@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.asof import next_in_order
 from eventide.operators.ordering import drop_redeliveries
 from eventide.operators.setops import cogroup, tagged_union
 from eventide.operators.tables import history_intervals, latest_value_table, lookup, snapshots_at, value_as_of
@@ -248,3 +249,39 @@ SELECT k.member_key,
        coalesce((SELECT list(seq) FROM setting_changes c WHERE CAST(c.member_id AS VARCHAR) = k.member_key), []) AS change_seqs
 FROM k
 """
+
+
+def settings_change_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """What each settings change did, with the values before and after, written as an audit trail.
+
+    A delete leaves no values, also if it carries some.  Deleting nothing counts as unchanged.
+    """
+    out = location or run_folder(spark, "settings_change_audit")
+    changes = dedup_changes(spark, data_dir).where(F.col("member_id").isNotNull())
+    # Counted backwards, the next change of a member is the one before.
+    back = changes.withColumn("_t", -F.col("last_modified") * 1000).withColumn("_s", -F.col("seq"))
+    back = next_in_order(back, ["member_id"], "_t", ["_s"], ["op", "name", "locale"], out="old")
+    had, has = F.coalesce(F.col("old.op") != "DELETE", F.lit(False)), ~is_delete()
+    same = F.col("old.name").eqNullSafe(F.col("name")) & F.col("old.locale").eqNullSafe(F.col("locale"))
+    action = F.when(has & ~had, "created").when(had & ~has, "deleted").when(had & has & ~same, "updated").otherwise("unchanged")
+    audit = back.select(
+        "seq", "member_id", F.timestamp_millis("last_modified").alias("changed_at"), action.alias("action"),
+        F.when(had, F.col("old.name")).alias("old_name"), F.when(has, F.col("name")).alias("new_name"),
+        F.when(had, F.col("old.locale")).alias("old_locale"), F.when(has, F.col("locale")).alias("new_locale"),
+    )
+    write_parquet(audit, out)
+    return spark.read.schema(audit.schema).parquet(out)
+
+
+SETTINGS_CHANGE_AUDIT_SQL = """
+WITH changes AS (
+  SELECT *, op <> 'DELETE' AS has, lag(op <> 'DELETE', 1, false) OVER w AS had, lag(name) OVER w AS was_name, lag(locale) OVER w AS was_locale
+  FROM (SELECT DISTINCT * FROM setting_changes WHERE member_id IS NOT NULL)
+  WINDOW w AS (PARTITION BY member_id ORDER BY last_modified, seq))
+SELECT seq, member_id, make_timestamp(last_modified * 1000) AS changed_at,
+       CASE WHEN has AND NOT had THEN 'created' WHEN had AND NOT has THEN 'deleted'
+            WHEN had AND has AND (was_name IS DISTINCT FROM name OR was_locale IS DISTINCT FROM locale) THEN 'updated' ELSE 'unchanged' END AS action,
+       CASE WHEN had THEN was_name END AS old_name, CASE WHEN has THEN name END AS new_name,
+       CASE WHEN had THEN was_locale END AS old_locale, CASE WHEN has THEN locale END AS new_locale
+FROM changes
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same
 
-MODULES = ["page_views", "settings", "mirror", "profiles", "topics", "text", "streams", "timing", "ingest", "tasks", "activity", "live", "completeness"]
+MODULES = ["page_views", "settings", "mirror", "profiles", "topics", "text", "streams", "timing", "ingest", "tasks", "activity", "live", "completeness", "navigation", "members"]
 
 EXTRA = {
     # Jobs whose reference SQL is shared with another function of the module.
