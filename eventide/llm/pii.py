@@ -1,8 +1,8 @@
-"""Find personal data in whole texts.
+"""Find personal data and secrets in whole texts.
 
 Regular expressions propose spans, checksums (Luhn for payment cards, mod 97 for
-bank accounts) and range checks confirm them, and context words nearby move each
-span's score.  Offsets count code points; ends are exclusive.
+bank accounts), range checks and the mix of characters confirm them, and context
+words nearby move each span's score.  Kinds may overlap.  Offsets count code points; ends are exclusive.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from eventide.session import configure, read_table
 #: Reported whatever their score, in this order.
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Reported only when checksum and context lift the score to ``MIN_SCORE``.
-EXTRA_KINDS = ("iban", "national_id")
+EXTRA_KINDS = ("iban", "national_id", "private_key", "access_key", "secret")
 MIN_SCORE = 0.6
 CONTEXT_CHARS = 48
 
@@ -31,6 +31,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+PEM_MARK = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+#: Keys that services issue with a fixed beginning and length, and signed web tokens.
+ACCESS_KEY = re.compile(
+    r"(?<![A-Za-z0-9_-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35}"
+    r"|[rs]k_live_[A-Za-z0-9]{24,}+|eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}+)(?![A-Za-z0-9_-])")
+#: A value given to something named like a secret.
+SECRET = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access)[ _-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"'<>,;]{8,}+)", re.I)
+#: Placeholders such as "xxxxxxxx1" have fewer different characters.
+MIN_VARIETY = 6
 
 #: Score before context, and the words that raise it.
 KINDS = {
@@ -40,6 +49,9 @@ KINDS = {
     "phone": (0.6, re.compile(r"phone|tel|call|mobile|cell|fax|handy|móvil", re.I)),
     "iban": (0.7, re.compile(r"iban|bank|account|konto|compte|cuenta", re.I)),
     "national_id": (0.4, re.compile(r"ssn|social security|national id|identity", re.I)),
+    "private_key": (0.9, re.compile(r"ssh|pgp|private|secret", re.I)),
+    "access_key": (0.8, re.compile(r"key|token|secret|auth", re.I)),
+    "secret": (0.4, re.compile(r"passw|passphrase|pwd|secret|token|key", re.I)),
 }
 
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
@@ -79,6 +91,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", last)
 
 
+def _private_keys(text: str) -> Iterator[tuple[int, int]]:
+    """From each opening mark to its closing one, or the opening mark alone if another follows or none."""
+    begun = None
+    for m in PEM_MARK.finditer(text):
+        if begun:
+            yield begun.start(), m.end() if m[1] == "END" else begun.end()
+        begun = m if m[1] == "BEGIN" else None
+    if begun:
+        yield begun.span()
+
+
+def _looks_random(value: str) -> bool:
+    """Whether a value mixes letters with digits and has enough different characters, unlike plain words."""
+    return len(set(value)) >= MIN_VARIETY and any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         for start, end in _emails(text):
@@ -98,6 +126,14 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
             yield "iban", m.start(), m.end()
     for m in NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end()
+    if "-----" in text:
+        for start, end in _private_keys(text):
+            yield "private_key", start, end
+    for m in ACCESS_KEY.finditer(text):
+        yield "access_key", m.start(), m.end()
+    for m in SECRET.finditer(text):
+        if _looks_random(m[1]):
+            yield "secret", m.start(1), m.end(1)
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
@@ -150,7 +186,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind and all spans as text."""
+    """Personal data and secrets in every document: counts by kind, all spans as text, their number and the best score."""
     configure(spark)
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
@@ -166,4 +202,5 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, BASE_KINDS),
         F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"),
         *map(count, EXTRA_KINDS),
+        F.size("spans").cast("long").alias("n_spans"), F.array_max(F.transform("spans", lambda s: s["score"])).alias("best_score"),
     )
