@@ -33,10 +33,11 @@ NUMERATOR, DENOMINATOR = 3, 4
 REACH = 1 - NUMERATOR / DENOMINATOR
 #: A shingle that more distinct texts post is frequent: it is posted last, and joins all that post it.
 FREQUENT = 48
-#: The most frequent shingles that every task knows, 8 bytes each.  Others keep their place in
+#: The most frequent shingles that every task knows, 16 bytes each.  Others keep their place in
 #: the order, which costs time and changes no result.
-KNOWN_FREQUENT = 200_000
-#: Shingles with a hash below this share of the range are counted; they are posted first.
+KNOWN_FREQUENT = 1_000_000
+#: Shingles with a hash below this share of the range are counted in all texts; they are posted
+#: first.  The others are counted only in texts that have too few rare ones among these.
 COUNTED = np.uint64(int(0.4 * 2 ** 64))
 #: Low bits of a node that hold the size of its set; larger sets count as this large.
 SIZE_BITS = 20
@@ -79,11 +80,24 @@ def _dealt(values: np.ndarray, by: np.ndarray, buckets: int) -> tuple[list[int],
     return [i for i, _ in parts], [p for _, p in parts]
 
 
-def _posted(s: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The shingles of a set that a text which links to it can't all lack: frequent ones come last."""
-    n = len(s) - -(-len(s) * NUMERATOR // DENOMINATOR) + 1
-    known = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s if len(frequent) else np.zeros(len(s), bool)
-    return np.concatenate([s[~known], s[known]])[:n]
+def _n_posted(s: np.ndarray) -> int:
+    """How many shingles of a set a text which links to it can't all lack."""
+    return len(s) - -(-len(s) * NUMERATOR // DENOMINATOR) + 1
+
+
+def _known(s: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles of a set are among the sorted ``frequent`` ones, and their places there."""
+    if not len(frequent):
+        return np.zeros(len(s), bool), np.empty(0, np.int64)
+    at = np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)
+    known = frequent[at] == s
+    return known, at[known]
+
+
+def _posted(s: np.ndarray, frequent: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The shingles that a set posts: frequent ones come last, those in the most ``texts`` at the end."""
+    known, at = _known(s, frequent)
+    return np.concatenate([s[~known], s[known][np.argsort(texts[at], kind="stable")]])[:_n_posted(s)]
 
 
 def _least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -231,12 +245,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("row", F.coalesce("doc_id", F.xxhash64("text")))
     signed = materialize(docs.mapInArrow(_signer(buckets), "doc_id long, row long, n_shingles long, node long, check long, bucket int, tokens binary"), "shingle_sets")
-    counts = signed.where("bucket IS NOT NULL").select("bucket", "tokens").groupBy("bucket").applyInPandas(_count, "token long, n long")
-    frequent = [r["token"] for r in counts.orderBy(F.desc("n"), "token").limit(KNOWN_FREQUENT).select("token").collect()]
-    frequent = np.sort(np.array(frequent, dtype=np.int64).view(np.uint64))
+    frequent, n_texts = _frequent(signed.where("bucket IS NOT NULL").select("bucket", "tokens"))
+    # Texts of mostly frequent shingles would otherwise post, and be joined by, ones never counted.
+    more = _frequent(docs.mapInArrow(_uncounted(buckets, frequent), "bucket int, tokens binary"))
+    frequent, n_texts = np.concatenate([frequent, more[0]]), np.concatenate([n_texts, more[1]])
 
     least_shared = F.pandas_udf(lambda a, b: pd.Series(_least_shared(a.to_numpy() & LARGEST, b.to_numpy() & LARGEST)), "long")
-    met = docs.mapInArrow(_poster(buckets, frequent), "bucket int, postings binary").groupBy("bucket").applyInPandas(_meet, "a long, b long, n long") \
+    met = docs.mapInArrow(_poster(buckets, frequent, n_texts), "bucket int, postings binary").groupBy("bucket").applyInPandas(_meet, "a long, b long, n long") \
         .groupBy("a", "b").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     regions = connected_components(met.where((F.col("least") == 0) | (F.col("n") >= least_shared("a", "b"))).select("a", "b"))
 
@@ -302,13 +317,40 @@ def _signer(buckets: int):
     return sign
 
 
+def _frequent(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent shingles of all buckets, sorted, and how many texts have each."""
+    counts = tokens.groupBy("bucket").applyInPandas(_count, "token long, n long")
+    most = counts.orderBy(F.desc("n"), "token").limit(KNOWN_FREQUENT).toArrow()
+    token, n = most["token"].to_numpy().view(np.uint64), most["n"].to_numpy()
+    order = np.argsort(token)
+    return token[order], n[order]
+
+
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
     """The frequent shingles of a bucket."""
     token, n = np.unique(np.frombuffer(b"".join(rows["tokens"]), np.uint64), return_counts=True)
     return pd.DataFrame({"token": token[n > FREQUENT].view(np.int64), "n": n[n > FREQUENT]})
 
 
-def _poster(buckets: int, frequent: np.ndarray):
+def _uncounted(buckets: int, frequent: np.ndarray):
+    """For each bucket, the shingles not counted yet of texts that have to post some of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = shingle_sets(chunk.column(1))
+            _, first = np.unique(nodes_of(sets)[0], return_index=True)
+            rest = [np.empty(0, np.uint64)]
+            for s in (sets[i] for i in first if len(sets[i])):
+                n = np.searchsorted(s, COUNTED)
+                if n - _known(s[:n], frequent)[0].sum() < _n_posted(s):
+                    rest.append(s[n:])
+            tokens = np.concatenate(rest)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(_dealt(tokens, tokens, buckets), (pa.int32(), pa.binary()))], ["bucket", "tokens"])
+
+    return count
+
+
+def _poster(buckets: int, frequent: np.ndarray, n_texts: np.ndarray):
     """The posted shingles of distinct sets, with their nodes, for each bucket."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +358,7 @@ def _poster(buckets: int, frequent: np.ndarray):
             sets = shingle_sets(chunk.column(1))
             node, _ = nodes_of(sets)
             _, first = np.unique(node, return_index=True)
-            posted = [_posted(sets[i], frequent) if len(sets[i]) else sets[i] for i in first]
+            posted = [_posted(sets[i], frequent, n_texts) if len(sets[i]) else sets[i] for i in first]
             tokens = np.concatenate(posted)
             pairs = np.column_stack([tokens, np.repeat(node[first].view(np.uint64), [len(p) for p in posted])])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(_dealt(pairs, tokens, buckets), (pa.int32(), pa.binary()))], ["bucket", "postings"])
