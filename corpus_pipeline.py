@@ -28,11 +28,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Of repeated rows, one stays.  A row without an id stays unless its group has an id.
     """
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    ids = similarity.similar_groups(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("rows"), F.max(first).alias("kept"))
-    kept = materialize(ids.where("kept").select("_id", "rows"), "kept_ids")
-    rows_of = lambda some: docs.join(kept.where(some), docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
-    # Only ids that several rows have need their texts compared.
-    return rows_of("rows = 1").union(rows_of("rows > 1").dropDuplicates(["doc_id", "text"]))
+    ids = similarity.similar_groups(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"), F.max(first).alias("_kept"))
+    # Most ids have one row, which stays; a bit map of fixed size keeps their texts from being shuffled.
+    doubtful = materialize(ids.where("NOT _kept OR _rows > 1"), "doubtful_ids")
+    in_doubt = similarity.in_bit_map(F.col("doc_id"), similarity.bit_map(doubtful, "_id"))
+    looked_up = docs.where(in_doubt).join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    single = looked_up.where("_rows IS NULL").select(*docs.columns)
+    repeated = looked_up.where("_kept AND _rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return docs.where(~in_doubt).union(single).union(repeated)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
