@@ -12,19 +12,31 @@ releases them all.
 
 from __future__ import annotations
 
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain, islice
+from operator import itemgetter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructField, StructType
 
 from eventide.streaming.runner import run_available
 
 #: When every stream has ended: no row has a later time, and end marks come a year after.
 END_MS = 253_000_000_000_000
 MARK = "timestamp_millis(253031536000000)"
+#: Groups that keys are dealt to by their hash.  A checkpoint holds state by group, so this never changes.
+GROUPS = 1 << 12
+#: Columns before those of the row itself: the group, and which columns are null.
+FIRST = 2
+#: Rows that are written at a time.
+ROWS_STORED = 10_000
 
 
 class TableRow:
@@ -45,54 +57,97 @@ class TableRow:
         self.value = None
 
 
+def _tuples(frame: pd.DataFrame) -> list[tuple]:
+    """The rows of a frame, with None where the bits of its second column say so."""
+    nulls, columns = frame.iloc[:, FIRST - 1].to_numpy(), []
+    for i in range(len(frame.columns) - FIRST):
+        values, is_null = frame.iloc[:, FIRST + i], nulls >> i & 1 == 1
+        columns.append((values.astype(object).mask(is_null, None) if is_null.any() else values).tolist())
+    return list(zip(*columns))
+
+
 class _Processor(StatefulProcessor):
-    def __init__(self, columns, row_schema, table_schema, output, n_order, process, finish) -> None:
-        self.columns, self.row_schema, self.table_schema, self.output = columns, row_schema, table_schema, output
+    """Waiting rows and table rows of a group of keys.
+
+    Each call to the state store takes as long as handling several rows, so rows are stored and
+    released for a whole group at a time.  The table has one entry for each key.
+    """
+
+    def __init__(self, columns, key_schema, table_schema, output, n_order, process, finish) -> None:
+        self.columns, self.key_schema, self.output = columns, key_schema, output
+        self.table_schema = StructType([StructField("is_row", BooleanType()), *table_schema])
         self.n_order, self.process, self.finish = n_order, process, finish
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", self.row_schema)
-        self.table = handle.getValueState("table", self.table_schema)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        if key[0] is not None:  # end marks have no key
-            new = [tuple(r[c] for c in self.columns) for r in rows]
-            self.waiting.appendList(new)
-            self._wake(new)
-            self.handle.registerTimer(END_MS)
+        self.waiting = handle.getListState("waiting", "rows binary")
+        self.table = handle.getMapState("table", self.key_schema, self.table_schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        if pd.notna(key[0]):  # end marks have no key
+            first = []
+            for frame in rows:
+                self._wait(_tuples(frame))
+                first.append(int(frame.iloc[:, FIRST].min()))
+            self._wake(min(first))
+            if self.finish:
+                self.handle.registerTimer(END_MS)
         return iter(())
 
-    def _wake(self, rows: list[tuple]) -> None:
-        """Set a timer for the earliest of ``rows``."""
-        self.handle.registerTimer(-(-min(r[0] for r in rows) // 1000))
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = list(self.waiting.get()) if self.waiting.exists() else []
-        ready = sorted((tuple(r) for r in rows if r[0] <= passed), key=lambda r: r[:self.n_order])
-        if ready and len(ready) < len(rows):
-            later = [tuple(r) for r in rows if r[0] > passed]
-            self.waiting.put(later)
-            self._wake(later)
-        elif ready:
-            self.waiting.clear()
-        ended = expiredTimerInfo.getExpiryTimeInMs() == END_MS
-        if not ready and not ended:
+    def _wait(self, rows: list[tuple]) -> None:
+        self.waiting.appendValue((pickle.dumps(rows, pickle.HIGHEST_PROTOCOL),))
+
+    def _wake(self, at_us: int) -> None:
+        """Set a timer for the earliest waiting row."""
+        self.handle.registerTimer(-(-at_us // 1000))
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        found = self._release(timerValues.getCurrentWatermarkInMs() * 1000)
+        if expiredTimerInfo.getExpiryTimeInMs() == END_MS:
+            found = chain(found, self._end())
+        while part := list(islice(found, ROWS_STORED)):
+            yield pd.DataFrame(part, columns=self.output, dtype=object)
+
+    def _end(self) -> Iterator[tuple]:
+        for (k,), stored in list(self.table.iterator()):
+            row = self._row(stored)
+            yield from self.finish((k,), row)
+            self._store(k, stored, row)
+
+    def _release(self, passed: int) -> Iterator[tuple]:
+        """Process the waiting rows up to the time ``passed``, key by key."""
+        rows = [r for (part,) in self.waiting.get() for r in pickle.loads(part)]
+        ready, later = [r for r in rows if r[0] <= passed], [r for r in rows if r[0] > passed]
+        if not ready:
             return
-        stored = self.table.get() if self.table.exists() else None
-        row = TableRow(stored and tuple(stored))
-        before, record = row.value, Row(*self.columns)
-        for r in ready:
-            for out in self.process(record(*r), row):
-                yield self.output(*out)
-        if ended:
-            for out in self.finish(key, row) if self.finish else ():
-                yield self.output(*out)
-        if row.value is None and before is not None:
-            self.table.clear()
-        elif row.value is not None and row.value != before:
-            self.table.update(row.value)
+        self.waiting.clear()
+        for i in range(0, len(later), ROWS_STORED):
+            self._wait(later[i:i + ROWS_STORED])
+        if later:
+            self._wake(min(r[0] for r in later))
+        record, by_key, is_new = Row(*self.columns), defaultdict(list), not self.table.exists()
+        for r in sorted(ready, key=itemgetter(*range(self.n_order))):
+            by_key[r[-1]].append(r[:-1])
+        for k, own in by_key.items():
+            stored = None if is_new else self.table.getValue((k,))
+            row = self._row(stored)
+            for r in own:
+                yield from self.process(record(*r), row)
+            self._store(k, stored, row)
+
+    def _row(self, stored: tuple | None) -> TableRow:
+        return TableRow(tuple(stored)[1:] if stored and stored[0] else None)
+
+    def _store(self, key, stored: tuple | None, row: TableRow) -> None:
+        """Write a key's table row if it changed.  Keys without one are remembered for ``finish``."""
+        if row.value is not None:
+            new = (True, *row.value)
+        else:
+            new = (False, *[None] * (len(self.table_schema) - 1)) if self.finish else None
+        if new is None and stored is not None:
+            self.table.removeKey((key,))
+        elif new is not None and (stored is None or new != tuple(stored)):
+            self.table.updateValue((key,), new)
 
     def close(self) -> None:
         pass
@@ -123,18 +178,22 @@ def process_with_table(
     The streams come from ``timed`` and have the same columns.  Rows at the same time are taken by
     the whole numbers in ``order``, which may not be null.  ``process(row, table_row)`` yields tuples
     of ``output``; ``table`` declares the table's fields.  ``finish(key, table_row)`` is called when
-    all streams have ended.  Rows without a key are left out.  A key's waiting rows are held in
-    memory while it is processed, so limit the files of a batch when reading a long backlog.
+    all streams have ended.  Rows without a key are left out.  The waiting rows of a group of keys are
+    held in memory while it is processed, so limit the files of a batch when reading a long backlog.
     """
     columns = ["at_us", *order, *[c for c in streams[0].columns if c not in (key, "at", *order)]]
-    parts = [s.withColumn("at_us", F.unix_micros("at")).where(F.col(key).isNotNull() | (F.col("at") == F.expr(MARK))).select(key, "at", *columns) for s in streams]
+    group = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(GROUPS)).cast("int")).alias("_group")
+    parts = [s.withColumn("at_us", F.unix_micros("at")).where(F.col(key).isNotNull() | (F.col("at") == F.expr(MARK))).select(group, *columns, F.col(key).alias("_key")) for s in streams]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    row_schema = StructType([rows.schema[c] for c in columns])
+    # Pandas would turn whole numbers beside nulls into floats.
+    fields = [rows.schema[c] for c in (*columns, "_key")]
+    nulls = reduce(Column.bitwiseOR, (F.when(F.col(f.name).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, f in enumerate(fields)))
+    filled = [F.coalesce(f.name, F.lit(0).cast(f.dataType)).alias(f.name) if isinstance(f.dataType, IntegralType) else F.col(f.name) for f in fields]
     out = StructType.fromDDL(output)
-    processor = _Processor(columns, row_schema, StructType.fromDDL(table), Row(*out.names), 1 + len(order), process, finish)
-    return rows.groupBy(key).transformWithState(processor, out, "append", "EventTime")
+    processor = _Processor(columns, StructType([rows.schema["_key"]]), StructType.fromDDL(table), out.names, 1 + len(order), process, finish)
+    return rows.select("_group", nulls.alias("_nulls"), *filled).groupBy("_group").transformWithStateInPandas(processor, out, "append", "EventTime")
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, marks: str, batches: bool = True) -> None:

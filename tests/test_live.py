@@ -4,15 +4,17 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from eventide.plans import live
 from eventide.plans.ingest import CHANGE_SCHEMA
 from eventide.sources.logs import stream_table
 from eventide.streaming.runner import run_available
-from eventide.streaming.tables import end_marks, run_to_end
+from eventide.streaming.tables import _Processor, end_marks, run_to_end
 from tests.compare import assert_same
 
 
@@ -57,8 +59,6 @@ def test_restart_between_files(spark, odd):
 
 
 def test_live_panes_fire_by_the_clock(spark, odd):
-    import pandas as pd
-
     folder, root = (tempfile.mkdtemp(prefix="eventide-panes-") for _ in range(2))
     cut(folder, odd, "page_views", "arrival_ts", 3)
     panes = live.windowed_count_panes_live(spark, folder, root, files_per_batch=1).toPandas()
@@ -77,3 +77,49 @@ def test_live_panes_fire_by_the_clock(spark, odd):
     assert (counted.reindex(least.index).fillna(0) >= least).all()
     # Called again, the stream goes on from its checkpoint, where nothing is left to do.
     assert live.windowed_count_panes_live(spark, folder, root, files_per_batch=1).count() == len(panes)
+
+
+class CountingStore:
+    """A state store in memory that counts the calls to it."""
+
+    def __init__(self):
+        self.calls, self.lists, self.maps = 0, [], {}
+
+    def __getattr__(self, name):
+        def call(*args):
+            self.calls += 1
+            return {
+                "getListState": lambda *_: self, "getMapState": lambda *_: self, "registerTimer": lambda _: None, "exists": lambda: bool(self.maps),
+                "appendValue": self.lists.append, "get": lambda: iter(list(self.lists)), "clear": self.lists.clear, "iterator": lambda: iter(list(self.maps.items())),
+                "getValue": self.maps.get, "updateValue": self.maps.__setitem__, "removeKey": self.maps.pop}[name](*args)
+        return call
+
+
+class Clock:
+    """A watermark and the expiry of a timer, in milliseconds."""
+
+    def __init__(self, ms):
+        self.getCurrentWatermarkInMs = self.getExpiryTimeInMs = lambda: ms
+
+
+def group_of(keys: int, rows: int, finish=None):
+    """A group of keys with waiting rows, each with its row number and a null."""
+    def put_and_count(row, table):
+        table.put((table.get() or (0,))[0] + 1)
+        yield row["n"], row["none"], table.get()[0]
+
+    store = CountingStore()
+    processor = _Processor(["at_us", "n", "none"], "k long", StructType.fromDDL("count long"), ["n", "none", "count"], 2, put_and_count, finish)
+    processor.init(store)
+    n = keys * rows
+    frame = pd.DataFrame({"group": 1, "nulls": 4, "at_us": range(n, 0, -1), "n": range(n), "none": 0, "key": [i % keys for i in range(n)]})
+    list(processor.handleInputRows((1,), iter([frame]), Clock(0)))
+    return store, processor
+
+
+def test_state_is_not_called_for_each_row():
+    store, processor = group_of(keys=5, rows=200)
+    found = pd.concat(processor.handleExpiredTimer((1,), Clock(1), Clock(1)))
+    assert len(found) == 1000 and found["none"].isna().all() and found["count"].max() == 200
+    assert found["n"].tolist() == [n for k in (4, 3, 2, 1, 0) for n in range(995 + k, -1, -5)]
+    assert store.calls < 5 + 15
