@@ -14,7 +14,7 @@ from eventide.plans import live
 from eventide.plans.ingest import CHANGE_SCHEMA
 from eventide.sources.logs import stream_table
 from eventide.streaming.runner import run_available
-from eventide.streaming.tables import _Processor, end_marks, run_to_end
+from eventide.streaming.tables import END_MS, _Processor, end_marks, run_to_end
 from tests.compare import assert_same
 
 
@@ -123,3 +123,12 @@ def test_state_is_not_called_for_each_row():
     assert len(found) == 1000 and found["none"].isna().all() and found["count"].max() == 200
     assert found["n"].tolist() == [n for k in (4, 3, 2, 1, 0) for n in range(995 + k, -1, -5)]
     assert store.calls < 5 + 15
+
+
+def test_end_takes_all_keys_of_a_group_together():
+    store, processor = group_of(keys=500, rows=2, finish=lambda key, table: [(key[0], None, table.get()[0])])
+    list(processor.handleExpiredTimer((1,), Clock(1), Clock(1)))
+    before = store.calls
+    found = pd.concat(processor.handleExpiredTimer((1,), Clock(END_MS), Clock(END_MS)))
+    assert sorted(found["n"]) == list(range(500)) and set(found["count"]) == {2}
+    assert store.calls - before < 5
