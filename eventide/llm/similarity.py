@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.shingles import Words, chunks
-from eventide.session import configure, materialize, read_table
+from eventide.session import configure, materialize, read_table, small_batches
 
 SHINGLE = 5
 #: Texts link when NUMERATOR / DENOMINATOR of their union is common.
@@ -241,6 +241,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shingles and stand alone.  Equal texts link, repeated rows included.  Rows without an id link
     like others, but name a component only with null, if no row in it has an id.
     """
+    # All texts are read here; what is returned only joins what was found.
+    with small_batches(docs.sparkSession):
+        return _groups(docs, id_col, text_col, region_shingles)
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str, region_shingles: int) -> DataFrame:
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.withColumn("row", F.coalesce("doc_id", F.xxhash64("text")))

@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs, including the edge cases of each rule."""
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -191,3 +192,21 @@ def test_keyed_log_partitions(spark):
     assert per_key.agg(F.max("p")).first()[0] == 1
     keyless = back.where(F.col("msg_key").isNull()).select("partition").distinct().count()
     assert keyless > 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    from eventide.llm import similarity
+
+    folder = tempfile.mkdtemp(prefix="eventide-batches-")
+
+    def noted(batches):
+        for b in batches:
+            with open(f"{folder}/sizes", "a") as f:
+                f.write(f"{b.nbytes}\n")
+            yield b
+
+    monkeypatch.setattr(similarity, "_signer", lambda buckets, make=similarity._signer: lambda batches: make(buckets)(noted(batches)))
+    texts = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 300000) AS text")
+    assert similarity.similar_groups(texts).count() == 30
+    with open(f"{folder}/sizes") as f:
+        assert max(map(int, f)) < 10_000_000
