@@ -12,14 +12,15 @@ releases them all.
 
 from __future__ import annotations
 
-import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,10 +34,10 @@ END_MS = 253_000_000_000_000
 MARK = "timestamp_millis(253031536000000)"
 #: Groups that keys are dealt to by their hash.  A checkpoint holds state by group, so this never changes.
 GROUPS = 1 << 12
-#: Columns before those of the row itself: the group, and which columns are null.
-FIRST = 2
-#: Rows that are written at a time.
-ROWS_STORED = 10_000
+#: Rows that are taken from waiting ones, or written, at a time.
+ROWS_TAKEN = 10_000
+#: Rows that a task holds, in bytes, before it packs those of each group.
+HELD_BYTES = 64 << 20
 
 
 class TableRow:
@@ -57,20 +58,54 @@ class TableRow:
         self.value = None
 
 
-def _tuples(frame: pd.DataFrame) -> list[tuple]:
-    """The rows of a frame, with None where the bits of its second column say so."""
-    nulls, columns = frame.iloc[:, FIRST - 1].to_numpy(), []
-    for i in range(len(frame.columns) - FIRST):
-        values, is_null = frame.iloc[:, FIRST + i], nulls >> i & 1 == 1
+def _tuples(rows: pa.Table) -> list[tuple]:
+    """The rows of a table, with None where the bits of its first column say so."""
+    frame = rows.to_pandas()
+    nulls, columns = frame.iloc[:, 0].to_numpy(), []
+    for i in range(len(frame.columns) - 1):
+        values, is_null = frame.iloc[:, 1 + i], nulls >> i & 1 == 1
         columns.append((values.astype(object).mask(is_null, None) if is_null.any() else values).tolist())
     return list(zip(*columns))
 
 
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _packs(rows: pa.Table) -> pa.RecordBatch:
+    """For each group in the first column, the time of its earliest row and all its rows as one value."""
+    rows = rows.filter(pc.is_valid(rows[0]))  # end marks have no group
+    group = rows[0].to_numpy()
+    order = np.argsort(group, kind="stable")
+    group, rows = group[order], rows.remove_column(0).take(order).combine_chunks()
+    start = np.flatnonzero(np.diff(group, prepend=-1))
+    first = np.minimum.reduceat(rows[1].to_numpy(), start) if len(start) else start
+    packed = [_packed(rows.slice(a, b - a)) for a, b in zip(start, [*start[1:], len(group)])]
+    return pa.RecordBatch.from_arrays([pa.array(group[start], pa.int32()), pa.array(first, pa.int64()), pa.array(packed, pa.binary())], ["group", "first_us", "packed"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows packed by group, so that state takes many at a time."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            yield _packs(pa.Table.from_batches(held))
+            held, size = [], 0
+    if held:
+        yield _packs(pa.Table.from_batches(held))
+
+
 class _Processor(StatefulProcessor):
     """Waiting rows and table rows of a group of keys.
 
     Each call to the state store takes as long as handling several rows, so rows are stored and
-    released for a whole group at a time.  The table has one entry for each key.
+    released for a whole group at a time.  They stay packed in columns until the user function takes
+    them: one key may have a large share of all rows.  The table has one entry for each key.
     """
 
     def __init__(self, columns, key_schema, table_schema, output, n_order, process, finish) -> None:
@@ -84,19 +119,18 @@ class _Processor(StatefulProcessor):
         self.table = handle.getMapState("table", self.key_schema, self.table_schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        if pd.notna(key[0]):  # end marks have no key
-            first = []
-            for frame in rows:
-                self._wait(_tuples(frame))
-                first.append(int(frame.iloc[:, FIRST].min()))
-            self._wake(min(first))
-            if self.finish:
-                self.handle.registerTimer(END_MS)
+        first = []
+        for frame in rows:
+            if "packed" not in frame:
+                frame = _packs(pa.Table.from_pandas(frame, preserve_index=False)).to_pandas()
+            for part in frame["packed"]:
+                self.waiting.appendValue((part,))
+            first.append(int(frame["first_us"].min()))
+        self._wake(min(first))
+        if self.finish:
+            self.handle.registerTimer(END_MS)
         return iter(())
 
-    def _wait(self, rows: list[tuple]) -> None:
-        self.waiting.appendValue((pickle.dumps(rows, pickle.HIGHEST_PROTOCOL),))
-
     def _wake(self, at_us: int) -> None:
         """Set a timer for the earliest waiting row."""
         self.handle.registerTimer(-(-at_us // 1000))
@@ -105,7 +139,7 @@ class _Processor(StatefulProcessor):
         found = self._release(timerValues.getCurrentWatermarkInMs() * 1000)
         if expiredTimerInfo.getExpiryTimeInMs() == END_MS:
             found = chain(found, self._end())
-        while part := list(islice(found, ROWS_STORED)):
+        while part := list(islice(found, ROWS_TAKEN)):
             yield pd.DataFrame(part, columns=self.output, dtype=object)
 
     def _end(self) -> Iterator[tuple]:
@@ -116,24 +150,40 @@ class _Processor(StatefulProcessor):
 
     def _release(self, passed: int) -> Iterator[tuple]:
         """Process the waiting rows up to the time ``passed``, key by key."""
-        rows = [r for (part,) in self.waiting.get() for r in pickle.loads(part)]
-        ready, later = [r for r in rows if r[0] <= passed], [r for r in rows if r[0] > passed]
-        if not ready:
+        parts = [pa.ipc.open_stream(part).read_all() for (part,) in self.waiting.get()]
+        if not parts:
+            return
+        rows = pa.concat_tables(parts)
+        is_later = rows[1].to_numpy() > passed
+        if is_later.all():
             return
         self.waiting.clear()
-        for i in range(0, len(later), ROWS_STORED):
-            self._wait(later[i:i + ROWS_STORED])
-        if later:
-            self._wake(min(r[0] for r in later))
-        record, by_key, is_new = Row(*self.columns), defaultdict(list), not self.table.exists()
-        for r in sorted(ready, key=itemgetter(*range(self.n_order))):
-            by_key[r[-1]].append(r[:-1])
-        for k, own in by_key.items():
+        if is_later.any():
+            later, rows = rows.filter(pa.array(is_later)), rows.filter(pa.array(~is_later))
+            self.waiting.appendValue((_packed(later),))
+            self._wake(pc.min(later[1]).as_py())
+        record, is_new, has_ended = Row(*self.columns), not self.table.exists(), self.finish and passed >= END_MS * 1000
+        for k, own in groupby(self._in_order(rows), itemgetter(-1)):
             stored = None if is_new else self.table.getValue((k,))
             row = self._row(stored)
             for r in own:
-                yield from self.process(record(*r), row)
-            self._store(k, stored, row)
+                yield from self.process(record(*r[:-1]), row)
+            if not has_ended:
+                self._store(k, stored, row)
+                continue
+            # Nothing more can come, so the key needn't be stored to be finished later.
+            yield from self.finish((k,), row)
+            if stored is not None:
+                self.table.removeKey((k,))
+
+    def _in_order(self, rows: pa.Table) -> Iterator[tuple]:
+        """Rows key by key, each key's in time order; the key with the earliest row comes first."""
+        order = np.lexsort([rows[1 + i].to_numpy() for i in reversed(range(self.n_order))])
+        keys = pd.factorize(rows[-1].to_pandas())[0]
+        order = order[np.argsort(pd.factorize(keys[order])[0], kind="stable")]
+        rows = rows.combine_chunks()
+        for i in range(0, len(order), ROWS_TAKEN):
+            yield from _tuples(rows.take(order[i:i + ROWS_TAKEN]))
 
     def _row(self, stored: tuple | None) -> TableRow:
         return TableRow(tuple(stored)[1:] if stored and stored[0] else None)
@@ -193,7 +243,8 @@ def process_with_table(
     filled = [F.coalesce(f.name, F.lit(0).cast(f.dataType)).alias(f.name) if isinstance(f.dataType, IntegralType) else F.col(f.name) for f in fields]
     out = StructType.fromDDL(output)
     processor = _Processor(columns, StructType([rows.schema["_key"]]), StructType.fromDDL(table), out.names, 1 + len(order), process, finish)
-    return rows.select("_group", nulls.alias("_nulls"), *filled).groupBy("_group").transformWithStateInPandas(processor, out, "append", "EventTime")
+    packed = rows.select("_group", nulls.alias("_nulls"), *filled).mapInArrow(_pack, "group int, first_us long, packed binary")
+    return packed.groupBy("group").transformWithStateInPandas(processor, out, "append", "EventTime")
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, marks: str, batches: bool = True) -> None:

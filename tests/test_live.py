@@ -14,7 +14,7 @@ from eventide.plans import live
 from eventide.plans.ingest import CHANGE_SCHEMA
 from eventide.sources.logs import stream_table
 from eventide.streaming.runner import run_available
-from eventide.streaming.tables import END_MS, _Processor, end_marks, run_to_end
+from eventide.streaming.tables import END_MS, _pack, _Processor, end_marks, run_to_end
 from tests.compare import assert_same
 
 
@@ -132,3 +132,20 @@ def test_end_takes_all_keys_of_a_group_together():
     found = pd.concat(processor.handleExpiredTimer((1,), Clock(END_MS), Clock(END_MS)))
     assert sorted(found["n"]) == list(range(500)) and set(found["count"]) == {2}
     assert store.calls - before < 5
+
+
+def test_keys_are_not_stored_when_the_streams_have_ended():
+    store, processor = group_of(keys=500, rows=2, finish=lambda key, table: [(key[0], None, -table.get()[0])])
+    before = store.calls
+    found = pd.concat(processor.handleExpiredTimer((1,), Clock(END_MS), Clock(1)))
+    assert sorted(found["n"][found["count"] == -2]) == list(range(500)) and len(found) == 1500
+    assert store.calls - before < 5
+    assert not list(processor.handleExpiredTimer((1,), Clock(END_MS), Clock(END_MS)))
+
+
+def test_state_gets_one_value_for_all_rows_of_a_group():
+    rows = {"group": pa.array([7, None, 3, 7] * 1000, pa.int32()), "nulls": pa.array([0] * 4000), "at_us": pa.array(range(4000, 0, -1)), "key": pa.array(["a"] * 4000)}
+    packs = [p for batch in _pack(iter(pa.table(rows).to_batches(max_chunksize=100))) for p in batch.to_pylist()]
+    assert [(p["group"], p["first_us"]) for p in packs] == [(3, 2), (7, 1)]
+    held = pa.ipc.open_stream(packs[1]["packed"]).read_all()
+    assert held["at_us"].to_pylist() == [t for t in range(4000, 0, -1) if t % 4 in (0, 1)]
