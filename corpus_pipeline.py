@@ -31,11 +31,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ids = similarity.similar_groups(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"), F.max(first).alias("_kept"))
     # Most ids have one row, which stays; a bit map of fixed size keeps their texts from being shuffled.
     doubtful = materialize(ids.where("NOT _kept OR _rows > 1"), "doubtful_ids")
-    in_doubt = similarity.in_bit_map(F.col("doc_id"), similarity.bit_map(doubtful, "_id"))
-    looked_up = docs.where(in_doubt).join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    marked = similarity.mark_in_bit_map(docs, "doc_id", similarity.bit_map(doubtful, "_id"), "_in_doubt")
+    looked_up = marked.where("_in_doubt").join(doubtful, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     single = looked_up.where("_rows IS NULL").select(*docs.columns)
     repeated = looked_up.where("_kept AND _rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return docs.where(~in_doubt).union(single).union(repeated)
+    return marked.where("NOT _in_doubt").select(*docs.columns).union(single).union(repeated)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ SIZE_BITS = 20
 LARGEST = (1 << SIZE_BITS) - 1
 #: Shingles that one task takes for a region.
 REGION_SHINGLES = 8_000_000
-#: Size of the bit map of texts in regions, which every task holds for a while.
+#: Size of the bit map of texts in regions, which every executor holds for a while.
 FILTER_BITS = 25
 
 
@@ -265,7 +265,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, region_shingles: int) -
     sets = texts.where("set IS NOT NULL").groupBy("node", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"))
     members = materialize(sets.join(regions.withColumnRenamed("root", "region"), "node"), "region_members")
     # Most texts are in no region; a bit map of fixed size keeps them from being shuffled.
-    inside = docs.where(in_bit_map(F.col("row"), bit_map(members, "row"))).select("row", "text").join(members.select("row", "set", "region"), "row").select("set", "text", "region") \
+    inside = mark_in_bit_map(docs, "row", bit_map(members, "row"), "marked").where("marked").select("row", "text").join(members.select("row", "set", "region"), "row").select("set", "text", "region") \
         .mapInArrow(_attach, "node long, region long, n_shingles long, shingles binary")
     inside = divide(inside, region_sizes(members), region_shingles)
     links = inside.repartition("region").sortWithinPartitions("region", "node").mapInPandas(_link, "a long, b long")
@@ -283,25 +283,20 @@ def _bit(column: Column) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)) + 1
 
 
-def bit_map(rows: DataFrame, column: str) -> np.ndarray:
-    """A bit map of ``FILTER_BITS`` bits with those of all values of ``column`` set."""
-    parts = rows.select(_bit(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros((-(-(1 << FILTER_BITS) // 32768), 4096), np.uint8)
-    for r in parts.toLocalIterator():
-        out[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    return out.ravel()
+def bit_map(rows: DataFrame, column: str) -> DataFrame:
+    """A bit map of ``FILTER_BITS`` bits, in parts of 4 KB, with those of all values of ``column`` set."""
+    parts = rows.select(_bit(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("_part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("_bits"))
+    return materialize(parts, "bit_map")
 
 
-def in_bit_map(column: Column, bits: np.ndarray) -> Column:
-    """Whether a value's bit is set: always for those put in, and rarely for others."""
-
-    @F.pandas_udf("boolean")
-    def is_set(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy() - 1
-        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return is_set(_bit(column))
+def mark_in_bit_map(rows: DataFrame, column: str, bits: DataFrame, mark: str) -> DataFrame:
+    """``rows`` with a column that says whether the value's bit is set: always for those put in, and
+    rarely for others."""
+    at = F.bitmap_bit_position(_bit(F.col(column))).cast("int")
+    byte = F.conv(F.hex(F.substr("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("_part", F.bitmap_bucket_number(_bit(F.col(column)))).join(F.broadcast(bits), "_part", "left")
+    return marked.select(*rows.columns, F.coalesce(F.getbit(byte, at.bitwiseAND(7)) == 1, F.lit(False)).alias(mark))
 
 
 def _signer(buckets: int):

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.similarity import bit_map, in_bit_map
+from eventide.llm.similarity import bit_map, mark_in_bit_map
 from eventide.session import configure, materialize, read_table
 
 WORD = re.compile(r"\w+")
@@ -300,7 +300,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     labels = materialize(labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("_label")), "labelled_ids")
     # A bit map of fixed size keeps the other texts from being shuffled.
-    labelled = docs.where(in_bit_map(F.col(id_col), bit_map(labels, "_id"))).join(labels, F.col(id_col) == F.col("_id"))
+    labelled = mark_in_bit_map(docs, id_col, bit_map(labels, "_id"), "_marked").where("_marked").join(labels, F.col(id_col) == F.col("_id"))
     rows = labelled.groupBy("_id", "_label").agg(F.min(F.struct(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))).alias("_doc"))
     words = F.pandas_udf(lambda texts: pd.Series([codes.tobytes() for at in range(0, len(texts), HELD_TEXTS) for codes in codes_of(texts[at:at + HELD_TEXTS].tolist())], dtype=object), "binary")
     rows = rows.select("_label", "_doc.*", (F.pmod(F.xxhash64("_id", F.lit(3)), F.lit(5)) == 0).alias("_held"))
